@@ -173,3 +173,31 @@ def build_silver(
 
 def silver_columns(result: SilverResult, name: str) -> list[str]:
     return public_columns(result.entities[name].coerced)
+
+
+def first_pass(
+    tables: dict[str, DataFrame],
+    contracts: BatchContract,
+    entity: str,
+    *,
+    run_id: str | None,
+    as_of: date,
+    kinds: tuple[str, ...] = R.FIRST_PASS_KINDS,
+    settings: QualitySettings = QualitySettings(),
+) -> ValidatedEntity:
+    """First-pass validation of one entity alone: its row rules, uniqueness
+    and foreign keys against the unvalidated parents (their raw keys,
+    invalid rows and copies included).  No cascade."""
+    contract = contracts[entity]
+    coerced = coerce_types(tables[entity], contract, run_id)
+    parents: dict[tuple[str, str], ParentKeys] = {}
+    if R.FOREIGN_KEY in kinds:
+        for fk in contract.foreign_keys:
+            if fk.parent not in tables:
+                raise ValueError(f"{entity}.{fk.column} references {fk.parent}, which is not in the batch")
+            parent = coerce_types(tables[fk.parent], contracts[fk.parent]) if fk.parent in contracts.by_name \
+                else tables[fk.parent]
+            if fk.parent_column in parent.columns:
+                parents[(fk.parent, fk.parent_column)] = ParentKeys(K.distinct_keys(parent, fk.parent_column))
+    return validate_entity(coerced, contract, as_of=as_of, kinds=kinds, parents=parents,
+                           broadcast_rows=settings.broadcast_rows)

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from ..contracts import BatchContract, load_contracts
-from ..sources.tables import read_tables
+from ..sources.tables import read_table, read_tables
 
 # Entity tables, parents before children.
 ENTITIES = ["channels", "customers", "products", "stores", "shop_orders", "order_items"]
@@ -46,9 +46,10 @@ MART_NAMES = [
 ]
 
 
-def load_batch(spark: SparkSession, folder: str) -> tuple[dict[str, DataFrame], BatchContract]:
+def load_batch(spark: SparkSession, folder: str, with_position: bool = False) -> tuple[dict[str, DataFrame], BatchContract]:
     """The six raw entity tables of `folder` and the contracts of its
-    column-contract table."""
-    tables = read_tables(spark, folder, ENTITIES + [CONTRACT_TABLE])
-    contracts = load_contracts(tables.pop(CONTRACT_TABLE), ENTITIES)
+    column-contract table.  With `with_position`, each row carries its
+    position in its file for the quarantine."""
+    tables = read_tables(spark, folder, ENTITIES, with_position)
+    contracts = load_contracts(read_table(spark, folder, CONTRACT_TABLE), ENTITIES)
     return tables, contracts
