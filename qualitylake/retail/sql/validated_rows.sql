@@ -2,7 +2,6 @@
 -- code so the two can be compared.  Judged on as-of day 2026-07-01.
 -- Each *_first CTE marks rows breaking a first-pass rule; each *_ok CTE keeps
 -- rows that also survive the transitive cascade.
-WITH
 ch_first AS (
   SELECT *, (
       channel IS NULL OR description IS NULL
