@@ -21,6 +21,7 @@ from ..functions import rules as R
 from ..operators import marts as M
 from ..operators import quality as Q
 from ..operators import runs as RUNS
+from ..operators import synthetic as SYN
 from ..operators.coerce import coerce_types as coerce
 from ..operators.profile import column_profile as profile_columns
 from ..operators.validate import QUARANTINE_SCHEMA
@@ -498,3 +499,45 @@ def latest_run(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_trend(spark: SparkSession, folder: str) -> DataFrame:
     return RUNS.quality_trend(read_table(spark, folder, model.LEDGER_TABLE))
+
+
+# ---------------------------------------------------------------- test data
+def generate_raw(spark: SparkSession, folder: str, *, share: float = 0.08, seed: int = 42,
+                 days: int = 14, run_id: str = RUN_ID) -> DataFrame:
+    """Generate seeded retail tables as large as the batch in `folder`
+    (one generated order per order there), plant defects and land them as a
+    raw run; return the landed row counts."""
+    n = read_table(spark, folder, model.ORDERS).count()
+    clean = SYN.generate_tables(spark, max(1, n), seed=seed, days=days, as_of=AS_OF)
+    dirty = SYN.inject_defects(clean, share, seed=seed, as_of=AS_OF)
+    lake = Lake(spark, new_lake(spark, "generated"))
+    return lake.land_raw({k: v.drop("defect") for k, v in dirty.items()}, run_id)
+
+
+def inject_defects(spark: SparkSession, folder: str, *, share: float = 0.1, seed: int = 7) -> DataFrame:
+    """Plant every defect kind into the validated (clean) tables of `folder`,
+    validate again, and report per kind how many rows were planted and how
+    many the expected rule caught."""
+    clean = silver_result(spark, folder)
+    tables = {n: clean.silver(n).drop("run_id") for n in model.ENTITIES}
+    dirty = SYN.inject_defects(tables, share, seed=seed, as_of=AS_OF)
+    _, contracts = model.load_batch(spark, folder)
+    result = build_silver(dirty, contracts, run_id=RUN_ID, as_of=AS_OF, freshness_target=model.FRESHNESS_TARGET)
+    expected = spark.createDataFrame(
+        [(k, t, SYN.CATCHING_RULE[k]) for k, t in SYN.DEFECTS], "defect string, entity string, rule_id string")
+    planted = Q.union_all([
+        v.coerced.where(F.col("defect").isNotNull()).groupBy("defect").agg(F.count(F.lit(1)).alias("planted_rows"))
+        for v in result.entities.values()
+    ])
+    caught = Q.union_all([
+        v.flagged.where(F.col("defect").isNotNull())
+        .select("defect", F.explode(F.col("__ql_violations.rule_id")).alias("rule_id"))
+        for v in result.entities.values()
+    ])
+    caught = caught.join(expected, ["defect", "rule_id"]).groupBy("defect").agg(
+        F.count(F.lit(1)).alias("caught_rows"))
+    return expected.join(planted, "defect", "left").join(caught, "defect", "left").select(
+        "defect", "entity", "rule_id",
+        F.coalesce(F.col("planted_rows"), F.lit(0)).cast("long").alias("planted_rows"),
+        F.coalesce(F.col("caught_rows"), F.lit(0)).cast("long").alias("caught_rows"),
+    )
