@@ -53,10 +53,37 @@ def measured_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     The table is persisted (it is joined more than once) and counted; above
     `max_rows` it is returned without a hint and Spark plans a shuffle join.
     """
+    table, small = measure(df, max_rows)
+    return F.broadcast(table) if small else table
+
+
+def measure(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
+    """Persist `df`, count it once, and say whether it fits `max_rows`."""
     df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if df.count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    return df, df.count() <= max_rows
+
+
+def measured_parts(parts: list[DataFrame], max_rows: int = DEFAULT_BROADCAST_ROWS) -> list[DataFrame]:
+    """Measure several small key tables with one job.
+
+    Each part holds KEY plus Boolean flag columns.  The parts are stacked in
+    one persisted table (each key in its own column, so key types never mix)
+    and counted together; each part is then cut back out and broadcast when
+    the whole stack is within `max_rows`.
+    """
+    if not parts:
+        return []
+    src = "__ql_src"
+    stacked = None
+    for i, p in enumerate(parts):
+        piece = p.select(F.lit(i).alias(src), *[F.col(c).alias(f"{c}__{i}") for c in p.columns])
+        stacked = piece if stacked is None else stacked.unionByName(piece, allowMissingColumns=True)
+    table, small = measure(stacked, max_rows)
+    out = []
+    for i, p in enumerate(parts):
+        part = table.where(F.col(src) == i).select(*[F.col(f"{c}__{i}").alias(c) for c in p.columns])
+        out.append(F.broadcast(part) if small else part)
+    return out
 
 
 def attach_flags(df: DataFrame, column: str, flags: DataFrame, names: dict[str, str]) -> DataFrame:

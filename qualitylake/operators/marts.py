@@ -20,6 +20,10 @@ REVENUE_STATUSES = ("paid", "shipped")
 
 AMOUNT = "__ql_amount"
 
+# Columns the revenue marts read.
+REVENUE_COLUMNS = ["order_id", "order_date", "channel", "store_id", "region", "product_id", "category",
+                   "quantity", "unit_price"]
+
 LINE_COLUMNS = [
     "order_item_id", "order_id", "product_id", "quantity", "unit_price", "line_revenue",
     "customer_id", "store_id", "channel", "order_status", "order_date", "category", "region",

@@ -222,12 +222,14 @@ def validate_entity(
         if r.kind in R.ROW_KINDS:
             predicates.append((r, row_predicate(df, r, as_of)))
 
-    if any(r.kind == R.UNIQUE for r in rules):
+    # Bad-key tables: repeated primary keys, and per foreign key the values
+    # missing from the parent (plus, when cascading, the parent's dead keys).
+    joins: list[tuple[str, DataFrame, dict[str, str]]] = []
+    unique_rule = next((r for r in rules if r.kind == R.UNIQUE), None)
+    if unique_rule is not None:
         pk = contract.primary_key
         dups = duplicates if duplicates is not None else K.duplicate_keys(coerced, pk)
-        dups = K.measured_broadcast(dups.select(K.KEY, F.lit(True).alias("d")), broadcast_rows)
-        df = K.attach_flags(df, pk, dups, {"d": DUPLICATE})
-        unique_rule = next(r for r in rules if r.kind == R.UNIQUE)
+        joins.append((pk, dups.select(K.KEY, F.lit(True).alias("d")), {"d": DUPLICATE}))
         predicates.append((unique_rule, F.col(pk).isNotNull() & F.col(DUPLICATE)))
 
     cascade_rules: list[R.Rule] = []
@@ -240,14 +242,17 @@ def validate_entity(
         cascaded = cascade_edges is not None and (r.column, r.parent) in cascade_edges and pk.dead is not None
         if cascaded:
             flags = flags.unionByName(pk.dead.select(K.KEY, F.lit(False).alias("m"), F.lit(True).alias("x")))
-        flags = K.measured_broadcast(flags, broadcast_rows)
-        df = K.attach_flags(df, r.column, flags, {"m": missing_col, "x": dead_col})
+        joins.append((r.column, flags, {"m": missing_col, "x": dead_col}))
         predicates.append((r, F.col(missing_col)))
         if cascaded:
             cr = R.silver_fk_rule(contract.name, r.column, r.parent, r.parent_column)
             cascade_rules.append(cr)
             cascade_flags.append((cr, dead_col))
 
+    measured = K.measured_parts([t for _, t, _ in joins], broadcast_rows)
+    for (column, _, names), table in zip(joins, measured):
+        df = K.attach_flags(df, column, table, names)
+
     # Keep the contract's rule order in the violation array.
     order = {r.rule_id: i for i, r in enumerate(rules)}
     predicates.sort(key=lambda p: order[p[0].rule_id])

@@ -50,6 +50,11 @@ class RunOptions:
     items: str = "order_items"
 
 
+def _write_and_read(lake: Lake, df: DataFrame, *parts: str, run_id: str) -> DataFrame:
+    lake.write_parquet(df, *parts, run_id=run_id)
+    return lake.read_parquet(*parts, run_id=run_id)
+
+
 def read_landed(lake: Lake, names: list[str], run_id: str) -> dict[str, DataFrame]:
     """The landed tables of a run, each row with its position in its file.
     Fails if any table is missing; never creates raw data."""
@@ -102,6 +107,7 @@ def validate_and_publish(
     gold = build_gold(
         silver_tables, quarantine, gate, counts, run_id=run_id, environment=opts.environment,
         warehouse_path=warehouse, settings=opts.settings, orders=opts.orders, items=opts.items,
+        revenue_store=lambda lines: _write_and_read(lake, lines, "work", "revenue_lines", run_id=run_id),
     )
     for name, df in gold.marts.items():
         lake.write_mart(df, name, run_id)
@@ -119,9 +125,9 @@ def validate_and_publish(
 
     passed = bool(gate_row.select("passed").first()[0])
     if passed or not opts.enforce_gate:
-        published = {f"silver.{n}": silver_tables[n] for n in contracts.names}
-        published.update({f"gold.{m}": lake.read_mart(m, run_id) for m in gold.marts})
-        published["gold.revenue_anomalies"] = anomalies
+        published = {f"silver.{n}": lake.run_path("silver", n, run_id=run_id) for n in contracts.names}
+        published.update({f"gold.{m}": lake.run_path("gold", m, "parquet", run_id=run_id) for m in gold.marts})
+        published["gold.revenue_anomalies"] = lake.run_path("gold", "revenue_anomalies", "parquet", run_id=run_id)
         catalog.publish(lake, published)
 
     record = RUNS.ledger_record(run_id, opts.environment, counts, gate_row, list(opts.mart_names or gold.marts),

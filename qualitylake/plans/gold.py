@@ -51,11 +51,20 @@ def build_gold(
     orders: str = "shop_orders",
     items: str = "order_items",
     top_k: int = 10,
+    revenue_store=None,
 ) -> GoldResult:
-    """The ten marts and the anomaly list, all from one revenue line table."""
+    """The ten marts and the anomaly list, all from one revenue line table.
+
+    `revenue_store`, if given, materialises the narrow revenue line table
+    once (for example by writing it and reading it back), so the seven
+    revenue marts scan only the columns each needs instead of repeating the
+    star join.
+    """
     scale = settings.money_scale
     lines = M.line_items(silver[items], silver[orders], silver["products"], silver["stores"], settings.broadcast_rows)
-    revenue = M.revenue_items(lines)
+    revenue = M.revenue_items(lines).select(*M.REVENUE_COLUMNS)
+    if revenue_store is not None:
+        revenue = revenue_store(revenue)
     by_day = M.revenue_by_day(revenue, scale)
     marts = {
         "revenue_by_day": by_day,
