@@ -43,8 +43,10 @@ def row_as_json(df: DataFrame, columns: list[str]) -> Column:
     """The row as a JSON object: one key per column in name order, NULLs kept,
     temporal values as ISO text."""
     types = {f.name: f.dataType for f in df.schema.fields}
-    fields = [iso_text(F.col(c), types[c]).alias(c) for c in sorted(columns)]
-    return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
+    fields = []
+    for c in sorted(columns):
+        fields.extend([F.lit(c), iso_text(F.col(c), types[c])])
+    return F.to_json(F.named_struct(*fields), {"ignoreNullFields": "false"})
 
 
 def money(column: Column, scale: int = 2) -> Column:
