@@ -26,14 +26,15 @@ from pyspark.errors import AnalysisException
 
 # CSV settings that let any text survive a round trip: quotes are doubled,
 # fields with separators or line breaks are quoted, NULL is an empty field
-# and the empty string a quoted empty field.
+# and the empty string a quoted empty field ("").  On reading, a quoted empty
+# field first becomes EMPTY_MARK and is then turned back into "".
+EMPTY_MARK = "\u0000empty\u0000"
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
     "multiLine": "true",
     "nullValue": "",
-    "emptyValue": '""',
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "dateFormat": "yyyy-MM-dd",
@@ -83,9 +84,14 @@ class Lake:
     def read_csv(self, schema: T.StructType, *parts: str, run_id: str) -> DataFrame:
         path = self.run_path(*parts, run_id=run_id)
         try:
-            return self.spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+            df = self.spark.read.schema(schema).options(**CSV_OPTIONS).option("emptyValue", EMPTY_MARK).csv(path)
         except AnalysisException as err:
             raise MissingRunError(f"nothing written at {path}") from err
+        return df.select(*[
+            F.when(F.col(f.name) == F.lit(EMPTY_MARK), F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+            if isinstance(f.dataType, T.StringType) else F.col(f.name)
+            for f in schema.fields
+        ])
 
     def read_json(self, schema: T.StructType, *parts: str, run_id: str) -> DataFrame:
         path = self.run_path(*parts, run_id=run_id)

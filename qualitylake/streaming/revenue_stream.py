@@ -89,11 +89,12 @@ def eligible_lines(
     *,
     as_of: date,
     revenue_statuses: tuple[str, ...] = ("paid", "shipped"),
-    key: str = "order_item_id",
     scale: int = 2,
 ) -> DataFrame:
     """Stream lines with their day, amount in cents and whether they count,
-    joined to the static surviving orders and products."""
+    joined to the static surviving orders and products.  The line id is the
+    contract's primary key."""
+    key = contract.primary_key
     coerced = coerce_types(items, contract)
     row_ok = F.lit(True)
     for rule in R.first_pass_rules(contract, set(coerced.columns), as_of, R.ROW_KINDS):
