@@ -87,6 +87,12 @@ def revenue_by_store(lines: DataFrame, scale: int = 2) -> DataFrame:
     return revenue_by(lines, ["store_id", "region"], scale).orderBy(F.desc("revenue"), F.asc("store_id"))
 
 
+def revenue_by_category(lines: DataFrame, scale: int = 2) -> DataFrame:
+    """Revenue per product category (NULL when the product has no silver
+    row), highest first."""
+    return revenue_by(lines, ["category"], scale).orderBy(F.desc("revenue"), F.asc("category"))
+
+
 def order_count_by_day(orders: DataFrame) -> DataFrame:
     """Orders per order date in every status, with or without lines."""
     return orders.groupBy("order_date").agg(F.count(F.lit(1)).alias("order_count")).orderBy("order_date")

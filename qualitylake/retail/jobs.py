@@ -315,6 +315,13 @@ def revenue_by_store(spark: SparkSession, folder: str) -> DataFrame:
     return _mart(spark, "revenue_by_store", M.revenue_by_store(revenue_lines(result), result.settings.money_scale))
 
 
+def revenue_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue of paid and shipped orders per product category."""
+    result = silver_result(spark, folder)
+    return _mart(spark, "revenue_by_category",
+                 M.revenue_by_category(revenue_lines(result), result.settings.money_scale))
+
+
 def order_count_by_day(spark: SparkSession, folder: str) -> DataFrame:
     result = silver_result(spark, folder)
     return _mart(spark, "order_count_by_day", M.order_count_by_day(result.silver(model.ORDERS)))

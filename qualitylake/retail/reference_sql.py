@@ -30,10 +30,17 @@ def reference_sql(name: str) -> str:
     return "WITH\n" + ",\n".join(ctes) + "\n" + text
 
 
-def reference_names() -> list[str]:
+def is_partial(name: str) -> bool:
+    """A statement marked `-- partial:` states only some of the job's
+    columns; the others are checked by other tests."""
+    return any(line.startswith("-- partial:") for line in (SQL_DIR / f"{name}.sql").read_text().splitlines()[:3])
+
+
+def reference_names(complete_only: bool = False) -> list[str]:
     """Jobs that have a statement (files that are not shared expressions)."""
     shared = set()
     files = sorted(SQL_DIR.glob("*.sql"))
     for f in files:
         shared.update(_uses(f.read_text()))
-    return [f.stem for f in files if f.stem not in shared]
+    names = [f.stem for f in files if f.stem not in shared]
+    return [n for n in names if not (complete_only and is_partial(n))]
