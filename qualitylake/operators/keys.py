@@ -64,33 +64,17 @@ def measure(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> tuple[Data
 
 
 def measured_parts(parts: list[DataFrame], max_rows: int = DEFAULT_BROADCAST_ROWS) -> list[DataFrame]:
-    """Measure several small key tables with one job.
-
-    Each part holds KEY plus Boolean flag columns.  The parts are stacked in
-    one persisted table (each key in its own column, so key types never mix)
-    and counted together; each part is then cut back out and broadcast when
-    the whole stack is within `max_rows`.
-    """
-    if not parts:
-        return []
-    src = "__ql_src"
-    stacked = None
-    for i, p in enumerate(parts):
-        piece = p.select(F.lit(i).alias(src), *[F.col(c).alias(f"{c}__{i}") for c in p.columns])
-        stacked = piece if stacked is None else stacked.unionByName(piece, allowMissingColumns=True)
-    table, small = measure(stacked, max_rows)
-    out = []
-    for i, p in enumerate(parts):
-        part = table.where(F.col(src) == i).select(*[F.col(f"{c}__{i}").alias(c) for c in p.columns])
-        out.append(F.broadcast(part) if small else part)
-    return out
+    """Measure each small key table on its own and broadcast those within
+    `max_rows`.  (Stacking them into one persisted table saves jobs but makes
+    every later join scan the whole stack, which measured slower.)"""
+    return [measured_broadcast(p, max_rows) for p in parts]
 
 
 def attach_flags(df: DataFrame, column: str, flags: DataFrame, names: dict[str, str]) -> DataFrame:
     """Left-join a table of distinct bad keys (KEY plus Boolean columns) on
     `column` and expose its flags under `names` (flag -> new name), false
     where the key is not listed."""
-    alias = f"__ql_k_{abs(hash((column, tuple(names.values())))) % 10**8}"
+    alias = f"__ql_k{len(df.columns)}"
     right = flags.select(F.col(KEY).alias(alias), *[F.col(k).alias(v) for k, v in names.items()])
     joined = df.join(right, df[column] == right[alias], "left")
     return joined.select(

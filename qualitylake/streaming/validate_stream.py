@@ -13,7 +13,9 @@ from __future__ import annotations
 
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ..contracts import EntityContract
@@ -57,10 +59,12 @@ def start_validation_stream(
 
 def read_stream_quarantine(spark: SparkSession, output: str) -> DataFrame:
     """Every violation written so far (all micro-batches)."""
-    from pyspark.sql import types as T
-
     schema = T.StructType([*QUARANTINE_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
-    return spark.read.schema(schema).parquet(f"{output}/quarantine").drop("batch_id")
+    try:
+        return spark.read.schema(schema).parquet(f"{output}/quarantine").drop("batch_id")
+    except AnalysisException:
+        # No micro-batch has run yet.
+        return spark.createDataFrame([], QUARANTINE_SCHEMA)
 
 
 def read_stream_silver(spark: SparkSession, output: str) -> DataFrame:
