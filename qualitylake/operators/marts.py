@@ -36,9 +36,12 @@ def line_items(
     products: DataFrame,
     stores: DataFrame,
     broadcast_rows: int = K.DEFAULT_BROADCAST_ROWS,
+    cached: list | None = None,
 ) -> DataFrame:
     """Every order line with its order (inner), the product's category and
     the store's region (left: a missing dimension row leaves NULL).
+    The measured dimension tables are appended to `cached`, for the caller
+    to free.
 
     The order join shuffles both sides on order_id, which is not skewed.
     Products and stores are broadcast only after their size is measured;
@@ -49,6 +52,8 @@ def line_items(
     heads = orders.select("order_id", "customer_id", "store_id", "channel", "order_status", "order_date")
     cats = K.measured_broadcast(products.select("product_id", "category"), broadcast_rows)
     regions = K.measured_broadcast(stores.select("store_id", "region"), broadcast_rows)
+    if cached is not None:
+        cached.extend([cats, regions])
     joined = (
         lines.join(heads, "order_id", "inner")
         .join(cats, "product_id", "left")

@@ -46,6 +46,7 @@ GATE_SCHEMA = T.StructType(
 CATALOG_SCHEMA = T.StructType(
     [
         T.StructField("entity", T.StringType()),
+        T.StructField("column_name", T.StringType()),
         T.StructField("rule_id", T.StringType()),
         T.StructField("rule_name", T.StringType()),
         T.StructField("severity", T.StringType()),
@@ -68,7 +69,7 @@ def status_of(failed: F.Column) -> F.Column:
 def rule_catalog(spark: SparkSession, entries: list[tuple[R.Rule, bool]]) -> DataFrame:
     """The rules in force as a small table (entity, rule_id, ..., present)."""
     rows = [
-        (r.entity, r.rule_id, r.rule_name, r.severity, r.details, r.kind, present, i)
+        (r.entity, r.column, r.rule_id, r.rule_name, r.severity, r.details, r.kind, present, i)
         for i, (r, present) in enumerate(entries)
     ]
     return spark.createDataFrame(rows, CATALOG_SCHEMA)
@@ -108,6 +109,7 @@ def check_schema_present(spark: SparkSession, tables: dict[str, DataFrame], cont
     failed = F.when(F.col("present"), F.lit(0)).otherwise(F.col("total_records")).cast("long")
     return cat.join(totals, "entity").select(
         "entity",
+        "column_name",
         "rule_id",
         "present",
         status_of(failed).alias("status"),

@@ -73,6 +73,7 @@ class ValidatedEntity:
     tagged: DataFrame
     flagged: DataFrame
     present: set[str] = field(default_factory=set)
+    cached: list[DataFrame] = field(default_factory=list)
 
     @property
     def name(self) -> str:
@@ -127,7 +128,9 @@ class ValidatedEntity:
         return _one_row_pair(raw, bad, self.name)
 
     def release(self) -> None:
-        self.flagged.unpersist()
+        """Free the flagged rows and key tables this entity persisted."""
+        for df in [self.flagged, *self.cached]:
+            df.unpersist()
 
 
 def _one_row_pair(raw: DataFrame, bad: DataFrame, entity: str) -> DataFrame:
@@ -198,6 +201,7 @@ def validate_entity(
     cascade_edges: set[tuple[str, str]] | None = None,
     duplicates: DataFrame | None = None,
     broadcast_rows: int = K.DEFAULT_BROADCAST_ROWS,
+    materialize=None,
 ) -> ValidatedEntity:
     """Apply the first-pass rules of `contract` (limited to `kinds`) and, for
     each foreign key listed in `cascade_edges` as (column, parent), the orphan
@@ -205,7 +209,9 @@ def validate_entity(
 
     `parents` maps (parent entity, parent column) to its key sets; foreign
     keys whose parent is not given are skipped.  `duplicates` may pass a
-    precomputed set of repeated primary-key values.
+    precomputed set of repeated primary-key values.  `materialize`, if
+    given, stores the flagged rows (for example as a written table) and
+    returns them read back; by default they are persisted.
     """
     parents = parents or {}
     present = set(coerced.columns)
@@ -250,6 +256,7 @@ def validate_entity(
             cascade_flags.append((cr, dead_col))
 
     measured = K.measured_parts([t for _, t, _ in joins], broadcast_rows)
+    cached = list(measured)
     for (column, _, names), table in zip(joins, measured):
         df = K.attach_flags(df, column, table, names)
 
@@ -276,8 +283,12 @@ def validate_entity(
         invalid.alias(INVALID),
         tags.cast(VIOLATION_TYPE).alias(VIOLATIONS),
     )
-    flagged = tagged.where(F.size(VIOLATIONS) > 0).persist(StorageLevel.MEMORY_AND_DISK)
-    return ValidatedEntity(contract, coerced, rules, cascade_rules, tagged, flagged, present)
+    flagged = tagged.where(F.size(VIOLATIONS) > 0)
+    if materialize is not None:
+        flagged = materialize(flagged, contract.name)
+    else:
+        flagged = flagged.persist(StorageLevel.MEMORY_AND_DISK)
+    return ValidatedEntity(contract, coerced, rules, cascade_rules, tagged, flagged, present, cached)
 
 
 def dead_keys(entity: ValidatedEntity, column: str, first_pass_only: bool = False) -> DataFrame:

@@ -11,6 +11,7 @@ plans at each layer and lets a lost executor recompute from files.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date, datetime, timezone
 
@@ -50,6 +51,13 @@ class RunOptions:
     items: str = "order_items"
 
 
+def in_parallel(tasks: list, workers: int = 8) -> list:
+    """Run independent Spark actions from several driver threads, so their
+    jobs share the cluster instead of queueing; the first failure is raised."""
+    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(tasks)))) as pool:
+        return [f.result() for f in [pool.submit(t) for t in tasks]]
+
+
 def _write_and_read(lake: Lake, df: DataFrame, *parts: str, run_id: str) -> DataFrame:
     lake.write_parquet(df, *parts, run_id=run_id)
     return lake.read_parquet(*parts, run_id=run_id)
@@ -89,14 +97,17 @@ def validate_and_publish(
         raw, contracts, run_id=run_id, as_of=as_of, settings=opts.settings, cascade=opts.cascade,
         cascade_edges=set(opts.cascade_edges) if opts.cascade_edges is not None else None,
         freshness_target=opts.freshness_target, rejected_at=started,
+        materialize=lambda df, name: _write_and_read(lake, df, "work", "flagged", name, run_id=run_id),
     )
+    quarantine_path = lake.run_path("quarantine", "parquet", run_id=run_id)
     try:
-        for name in contracts.names:
-            lake.write_parquet(silver.silver(name), "silver", name, run_id=run_id)
-        quarantine_path = lake.write_parquet(silver.quarantine(), "quarantine", "parquet", run_id=run_id)
+        in_parallel(
+            [lambda n=name: lake.write_parquet(silver.silver(n), "silver", n, run_id=run_id) for name in contracts.names]
+            + [lambda: lake.write_parquet(silver.quarantine(), "quarantine", "parquet", run_id=run_id),
+               lambda: lake.write_parquet(silver.rule_summary(), "quality", "rule_summary", run_id=run_id)]
+        )
         quarantine = lake.spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine_path)
         lake.write_csv(quarantine, "quarantine", "csv", run_id=run_id)
-        lake.write_parquet(silver.rule_summary(), "quality", "rule_summary", run_id=run_id)
         counts = _counts_table(spark, silver)
     finally:
         silver.release()
@@ -109,15 +120,18 @@ def validate_and_publish(
         warehouse_path=warehouse, settings=opts.settings, orders=opts.orders, items=opts.items,
         revenue_store=lambda lines: _write_and_read(lake, lines, "work", "revenue_lines", run_id=run_id),
     )
-    for name, df in gold.marts.items():
-        lake.write_mart(df, name, run_id)
-    lake.write_parquet(gold.anomalies, "gold", "revenue_anomalies", "parquet", run_id=run_id)
+    in_parallel(
+        [lambda n=name, df=df: lake.write_mart(df, n, run_id) for name, df in gold.marts.items()]
+        + [lambda: lake.write_parquet(gold.anomalies, "gold", "revenue_anomalies", "parquet", run_id=run_id)]
+    )
     anomalies = lake.read_parquet("gold", "revenue_anomalies", "parquet", run_id=run_id)
     gate_row = lake.read_mart("data_quality_pass_fail_summary", run_id)
-    lake.write_json(gate_row, "json", "data_quality_pass_fail_summary", run_id=run_id)
-    lake.write_json(anomalies, "json", "revenue_anomalies", run_id=run_id)
     metadata = lake.read_mart("pipeline_run_metadata", run_id)
-    lake.write_json(metadata, "json", "pipeline_run_metadata", run_id=run_id)
+    in_parallel([
+        lambda: lake.write_json(gate_row, "json", "data_quality_pass_fail_summary", run_id=run_id),
+        lambda: lake.write_json(anomalies, "json", "revenue_anomalies", run_id=run_id),
+        lambda: lake.write_json(metadata, "json", "pipeline_run_metadata", run_id=run_id),
+    ])
 
     if opts.lineage:
         lake.write_parquet(lineage_of_run(lake, contracts.names, list(gold.marts), run_id, list(opts.lineage)),

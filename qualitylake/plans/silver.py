@@ -46,6 +46,7 @@ class SilverResult:
     freshness_target: tuple[str, str] | None
     rejected_at: datetime | None = None
     _counts: DataFrame | None = field(default=None, repr=False)
+    cached: list[DataFrame] = field(default_factory=list, repr=False)
 
     def silver(self, name: str, project_facts: bool = True) -> DataFrame:
         """Rows of `name` with no error in either pass.  A fact table (one with
@@ -107,8 +108,11 @@ class SilverResult:
         return Q.quality_gate(self.counts(), self.settings.max_invalid_rate, quarantine_path)
 
     def release(self) -> None:
+        """Free every table this validation persisted."""
         for v in self.entities.values():
             v.release()
+        for df in self.cached:
+            df.unpersist()
 
 
 def build_silver(
@@ -123,13 +127,15 @@ def build_silver(
     freshness_target: tuple[str, str] | None = None,
     kinds: tuple[str, ...] = R.FIRST_PASS_KINDS,
     rejected_at: datetime | None = None,
+    materialize=None,
 ) -> SilverResult:
     """Validate every entity of `contracts` found in `tables`.
 
     `cascade_edges` lists (entity, column) foreign keys to cascade over; by
     default every declared foreign key.  A foreign key whose parent table is
     not in the batch is an error; one whose parent column is absent is
-    skipped (its presence rule reports it).
+    skipped (its presence rule reports it).  `materialize(df, entity)`
+    stores each entity's flagged rows (see `validate_entity`).
     """
     if cascade not in (TRANSITIVE, SINGLE_PASS, None):
         raise ValueError(f"unknown cascade mode {cascade!r}")
@@ -167,6 +173,7 @@ def build_silver(
             parents=parents,
             cascade_edges=edges,
             broadcast_rows=settings.broadcast_rows,
+            materialize=materialize,
         )
     return SilverResult(spark, contracts, run_id, as_of, settings, validated, freshness_target, rejected_at)
 

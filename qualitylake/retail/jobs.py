@@ -9,6 +9,7 @@ so the returned rows are the rows on storage.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,10 +71,20 @@ def silver_result(
     )
 
 
+@contextmanager
+def released(result: SilverResult):
+    """Free the validation caches of `result` once the block has written
+    what it needs."""
+    try:
+        yield result
+    finally:
+        result.release()
+
+
 def revenue_lines(result: SilverResult, with_filter: bool = True) -> DataFrame:
     lines = M.line_items(
         result.silver(model.ITEMS), result.silver(model.ORDERS), result.silver("products"),
-        result.silver("stores"), result.settings.broadcast_rows,
+        result.silver("stores"), result.settings.broadcast_rows, cached=result.cached,
     )
     return M.revenue_items(lines) if with_filter else lines
 
@@ -93,10 +104,16 @@ def _write_and_read(lake: Lake, df: DataFrame, *parts: str, run_id: str = RUN_ID
     return lake.read_parquet(*parts, run_id=run_id)
 
 
-def _mart(spark: SparkSession, name: str, df: DataFrame, run_id: str = RUN_ID) -> DataFrame:
-    """Write a mart as Parquet and CSV under a fresh lake; return the Parquet copy."""
+def _mart(spark: SparkSession, name: str, df: DataFrame, run_id: str = RUN_ID,
+          result: SilverResult | None = None) -> DataFrame:
+    """Write a mart as Parquet and CSV under a fresh lake; return the Parquet
+    copy.  Cached tables of `result` are freed once the mart is written."""
     lake = Lake(spark, new_lake(spark, name))
-    lake.write_mart(df, name, run_id)
+    try:
+        lake.write_mart(df, name, run_id)
+    finally:
+        if result is not None:
+            result.release()
     return lake.read_mart(name, run_id)
 
 
@@ -182,7 +199,8 @@ def quarantine_records(spark: SparkSession, folder: str) -> DataFrame:
     """The run's quarantine, written under the run and read back."""
     result = silver_result(spark, folder)
     lake = Lake(spark, new_lake(spark, "quarantine"))
-    return _write_and_read(lake, result.quarantine(), "quarantine", "parquet")
+    with released(result):
+        return _write_and_read(lake, result.quarantine(), "quarantine", "parquet")
 
 
 def _cascade(spark: SparkSession, folder: str, mode: str) -> DataFrame:
@@ -206,7 +224,8 @@ def rule_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per-rule failed and total counts, written under the run."""
     result = silver_result(spark, folder)
     lake = Lake(spark, new_lake(spark, "rule-summary"))
-    return _write_and_read(lake, result.rule_summary(), "quality", "rule_summary")
+    with released(result):
+        return _write_and_read(lake, result.rule_summary(), "quality", "rule_summary")
 
 
 def quality_gate(spark: SparkSession, folder: str, enforce: bool = False) -> DataFrame:
@@ -214,7 +233,8 @@ def quality_gate(spark: SparkSession, folder: str, enforce: bool = False) -> Dat
     result = silver_result(spark, folder)
     lake = Lake(spark, new_lake(spark, "gate"))
     qpath = lake.run_path("quarantine", "parquet", run_id=RUN_ID)
-    gate = _write_and_read(lake, result.gate(qpath), "gold", "data_quality_pass_fail_summary", "parquet")
+    with released(result):
+        gate = _write_and_read(lake, result.gate(qpath), "gold", "data_quality_pass_fail_summary", "parquet")
     if enforce and not gate.select("passed").first()[0]:
         raise B.QualityGateError("invalid rate above the allowed maximum")
     return gate
@@ -238,13 +258,14 @@ def silver_build(spark: SparkSession, folder: str) -> DataFrame:
     and gate; return per-entity counts."""
     result = silver_result(spark, folder)
     lake = Lake(spark, new_lake(spark, "silver"))
-    for name in model.ENTITIES:
-        lake.write_parquet(result.silver(name), "silver", name, run_id=RUN_ID)
-    qpath = lake.write_parquet(result.quarantine(), "quarantine", "parquet", run_id=RUN_ID)
-    lake.write_parquet(result.rule_summary(), "quality", "rule_summary", run_id=RUN_ID)
-    lake.write_parquet(result.gate(qpath), "gold", "data_quality_pass_fail_summary", "parquet", run_id=RUN_ID)
-    raw = lake.spark.createDataFrame(
-        result.counts().select("entity", "raw_records").collect(), "entity string, raw_records bigint")
+    with released(result):
+        for name in model.ENTITIES:
+            lake.write_parquet(result.silver(name), "silver", name, run_id=RUN_ID)
+        qpath = lake.write_parquet(result.quarantine(), "quarantine", "parquet", run_id=RUN_ID)
+        lake.write_parquet(result.rule_summary(), "quality", "rule_summary", run_id=RUN_ID)
+        lake.write_parquet(result.gate(qpath), "gold", "data_quality_pass_fail_summary", "parquet", run_id=RUN_ID)
+        raw = lake.spark.createDataFrame(
+            result.counts().select("entity", "raw_records").collect(), "entity string, raw_records bigint")
     silver_counts = Q.union_all([
         lake.read_parquet("silver", n, run_id=RUN_ID).agg(F.lit(n).alias("entity"),
                                                           F.count(F.lit(1)).alias("silver_records"))
@@ -259,8 +280,9 @@ def silver_build(spark: SparkSession, folder: str) -> DataFrame:
 def _silver_table(spark: SparkSession, folder: str, entity: str) -> DataFrame:
     result = silver_result(spark, folder)
     lake = Lake(spark, new_lake(spark, f"silver-{entity}"))
-    return _write_and_read(lake, result.silver(entity), "silver", entity).withColumn(
-        "run_id", F.col("run_id").cast("string"))
+    with released(result):
+        return _write_and_read(lake, result.silver(entity), "silver", entity).withColumn(
+            "run_id", F.col("run_id").cast("string"))
 
 
 def silver_projection(spark: SparkSession, folder: str) -> DataFrame:
@@ -301,30 +323,38 @@ def revenue_items(spark: SparkSession, folder: str) -> DataFrame:
 def revenue_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Daily revenue of paid and shipped orders from validated data."""
     result = silver_result(spark, folder)
-    return _mart(spark, "revenue_by_day", M.revenue_by_day(revenue_lines(result), result.settings.money_scale))
+    return _mart(spark, "revenue_by_day",
+                 M.revenue_by_day(revenue_lines(result), result.settings.money_scale),
+                 result=result)
 
 
 def revenue_by_channel(spark: SparkSession, folder: str) -> DataFrame:
     result = silver_result(spark, folder)
     return _mart(spark, "revenue_by_channel",
-                 M.revenue_by_channel(revenue_lines(result), result.settings.money_scale))
+                 M.revenue_by_channel(revenue_lines(result), result.settings.money_scale),
+                 result=result)
 
 
 def revenue_by_store(spark: SparkSession, folder: str) -> DataFrame:
     result = silver_result(spark, folder)
-    return _mart(spark, "revenue_by_store", M.revenue_by_store(revenue_lines(result), result.settings.money_scale))
+    return _mart(spark, "revenue_by_store",
+                 M.revenue_by_store(revenue_lines(result), result.settings.money_scale),
+                 result=result)
 
 
 def revenue_by_category(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue of paid and shipped orders per product category."""
     result = silver_result(spark, folder)
     return _mart(spark, "revenue_by_category",
-                 M.revenue_by_category(revenue_lines(result), result.settings.money_scale))
+                 M.revenue_by_category(revenue_lines(result), result.settings.money_scale),
+                 result=result)
 
 
 def order_count_by_day(spark: SparkSession, folder: str) -> DataFrame:
     result = silver_result(spark, folder)
-    return _mart(spark, "order_count_by_day", M.order_count_by_day(result.silver(model.ORDERS)))
+    return _mart(spark, "order_count_by_day",
+                 M.order_count_by_day(result.silver(model.ORDERS)),
+                 result=result)
 
 
 def order_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -335,18 +365,22 @@ def order_totals(spark: SparkSession, folder: str) -> DataFrame:
 def average_order_value(spark: SparkSession, folder: str) -> DataFrame:
     result = silver_result(spark, folder)
     return _mart(spark, "average_order_value",
-                 M.average_order_value(revenue_lines(result), result.settings.money_scale))
+                 M.average_order_value(revenue_lines(result), result.settings.money_scale),
+                 result=result)
 
 
 def top_products_by_revenue(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     result = silver_result(spark, folder)
     return _mart(spark, "top_products_by_revenue",
-                 M.top_products_by_revenue(revenue_lines(result), k, result.settings.money_scale))
+                 M.top_products_by_revenue(revenue_lines(result), k, result.settings.money_scale),
+                 result=result)
 
 
 def top_products_by_quantity(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     result = silver_result(spark, folder)
-    return _mart(spark, "top_products_by_quantity", M.top_products_by_quantity(revenue_lines(result), k))
+    return _mart(spark, "top_products_by_quantity",
+                 M.top_products_by_quantity(revenue_lines(result), k),
+                 result=result)
 
 
 def revenue_anomalies(spark: SparkSession, folder: str, threshold: float = 3.0) -> DataFrame:
@@ -354,7 +388,8 @@ def revenue_anomalies(spark: SparkSession, folder: str, threshold: float = 3.0)
     result = silver_result(spark, folder)
     days = M.revenue_by_day(revenue_lines(result), result.settings.money_scale)
     lake = Lake(spark, new_lake(spark, "anomalies"))
-    days = _write_and_read(lake, days, "gold", "revenue_by_day", "parquet")
+    with released(result):
+        days = _write_and_read(lake, days, "gold", "revenue_by_day", "parquet")
     return _write_and_read(lake, M.revenue_anomalies(days, threshold), "gold", "revenue_anomalies", "parquet")
 
 
@@ -394,9 +429,10 @@ def run_metadata(spark: SparkSession, folder: str) -> DataFrame:
     result = silver_result(spark, folder)
     lake = Lake(spark, new_lake(spark, "metadata"))
     qpath = lake.run_path("quarantine", "parquet", run_id=RUN_ID)
-    counts = spark.createDataFrame(
-        result.counts().select("entity", "raw_records", "silver_records", "invalid_records").collect(),
-        "entity string, raw_records bigint, silver_records bigint, invalid_records bigint")
+    with released(result):
+        counts = spark.createDataFrame(
+            result.counts().select("entity", "raw_records", "silver_records", "invalid_records").collect(),
+            "entity string, raw_records bigint, silver_records bigint, invalid_records bigint")
     gate = Q.quality_gate(counts, result.settings.max_invalid_rate, qpath)
     meta = metadata_row(counts, gate, RUN_ID, "local", lake.base_path("warehouse"))
     lake.write_mart(meta, "pipeline_run_metadata", RUN_ID)
@@ -526,7 +562,11 @@ def inject_defects(spark: SparkSession, folder: str, *, share: float = 0.1, seed
     validate again, and report per kind how many rows were planted and how
     many the expected rule caught."""
     clean = silver_result(spark, folder)
-    tables = {n: clean.silver(n).drop("run_id") for n in model.ENTITIES}
+    lake = Lake(spark, new_lake(spark, "defects"))
+    with released(clean):
+        for n in model.ENTITIES:
+            lake.write_parquet(clean.silver(n).drop("run_id"), "clean", n, run_id=RUN_ID)
+    tables = {n: lake.read_parquet("clean", n, run_id=RUN_ID) for n in model.ENTITIES}
     dirty = SYN.inject_defects(tables, share, seed=seed, as_of=AS_OF)
     _, contracts = model.load_batch(spark, folder)
     result = build_silver(dirty, contracts, run_id=RUN_ID, as_of=AS_OF, freshness_target=model.FRESHNESS_TARGET)

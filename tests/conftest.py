@@ -31,6 +31,7 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
+        .config("spark.driver.memory", "4g")
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
@@ -41,6 +42,12 @@ def spark():
     yield session
 
 
+@pytest.fixture(autouse=True)
+def free_cache(spark):
+    yield
+    spark.catalog.clearCache()
+
+
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     for t in TABLES:
