@@ -15,6 +15,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..concurrency import in_parallel
+
 KEY = "__ql_key"
 
 # Largest key table that is broadcast to every executor.  Keys are short
@@ -64,10 +66,11 @@ def measure(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> tuple[Data
 
 
 def measured_parts(parts: list[DataFrame], max_rows: int = DEFAULT_BROADCAST_ROWS) -> list[DataFrame]:
-    """Measure each small key table on its own and broadcast those within
-    `max_rows`.  (Stacking them into one persisted table saves jobs but makes
-    every later join scan the whole stack, which measured slower.)"""
-    return [measured_broadcast(p, max_rows) for p in parts]
+    """Measure each small key table and broadcast those within `max_rows`.
+    The measurements are independent, so their jobs are submitted together.
+    (Stacking the tables into one persisted table saves jobs but makes every
+    later join scan the whole stack, which measured slower.)"""
+    return in_parallel([lambda p=p: measured_broadcast(p, max_rows) for p in parts])
 
 
 def attach_flags(df: DataFrame, column: str, flags: DataFrame, names: dict[str, str]) -> DataFrame:

@@ -50,8 +50,8 @@ def line_items(
     """
     lines = items.select("order_item_id", "order_id", "product_id", "quantity", "unit_price")
     heads = orders.select("order_id", "customer_id", "store_id", "channel", "order_status", "order_date")
-    cats = K.measured_broadcast(products.select("product_id", "category"), broadcast_rows)
-    regions = K.measured_broadcast(stores.select("store_id", "region"), broadcast_rows)
+    cats, regions = K.measured_parts(
+        [products.select("product_id", "category"), stores.select("store_id", "region")], broadcast_rows)
     if cached is not None:
         cached.extend([cats, regions])
     joined = (

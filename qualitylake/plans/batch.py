@@ -11,13 +11,13 @@ plans at each layer and lets a lost executor recompute from files.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..concurrency import in_parallel
 from ..config import QualitySettings
 from ..contracts import BatchContract
 from ..functions.expressions import ROW_INDEX
@@ -51,13 +51,6 @@ class RunOptions:
     items: str = "order_items"
 
 
-def in_parallel(tasks: list, workers: int = 8) -> list:
-    """Run independent Spark actions from several driver threads, so their
-    jobs share the cluster instead of queueing; the first failure is raised."""
-    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(tasks)))) as pool:
-        return [f.result() for f in [pool.submit(t) for t in tasks]]
-
-
 def _write_and_read(lake: Lake, df: DataFrame, *parts: str, run_id: str) -> DataFrame:
     lake.write_parquet(df, *parts, run_id=run_id)
     return lake.read_parquet(*parts, run_id=run_id)

@@ -51,6 +51,9 @@ def test_run_writes_every_output(spark, setup):
         parquet = lake.read_mart(m, "run-a")
         back = lake.read_mart_csv(m, "run-a", parquet.schema)
         assert parquet.exceptAll(back).count() == 0 and back.exceptAll(parquet).count() == 0
+    gate = lake.read_mart("data_quality_pass_fail_summary", "run-a")
+    gate_json = lake.read_json(gate.schema, "json", "data_quality_pass_fail_summary", run_id="run-a")
+    assert gate_json.collect() == gate.collect()
     assert lake.read_parquet("lineage", run_id="run-a").count() == 26
     assert lake.read_parquet("quality", "rule_summary", run_id="run-a").count() == 81
     days = lake.read_mart("revenue_by_day", "run-a").agg(F.sum("revenue")).first()[0]
