@@ -18,8 +18,6 @@ from . import keys as K
 # Order statuses that count as revenue.
 REVENUE_STATUSES = ("paid", "shipped")
 
-AMOUNT = "__ql_amount"
-
 # Columns the revenue marts read.
 REVENUE_COLUMNS = ["order_id", "order_date", "channel", "store_id", "region", "product_id", "category",
                    "quantity", "unit_price"]

@@ -14,7 +14,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..config import QualitySettings, new_lake
 from ..contracts import contract_schema as contract_schema_of
@@ -27,7 +26,7 @@ from ..operators.coerce import coerce_types as coerce
 from ..operators.profile import column_profile as profile_columns
 from ..operators.validate import QUARANTINE_SCHEMA
 from ..plans import batch as B
-from ..plans.gold import build_gold, run_metadata as metadata_row
+from ..plans.gold import run_metadata as metadata_row
 from ..plans.silver import SINGLE_PASS, TRANSITIVE, SilverResult, build_silver, first_pass
 from ..sources import catalog
 from ..sources.lake import Lake

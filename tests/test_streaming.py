@@ -6,7 +6,6 @@ from __future__ import annotations
 import tempfile
 from datetime import date
 
-from pyspark.sql import functions as F
 
 from qualitylake.streaming.revenue_stream import eligible_lines, read_revenue, start_revenue_stream
 from qualitylake.streaming.validate_stream import read_stream_quarantine, read_stream_silver, start_validation_stream
