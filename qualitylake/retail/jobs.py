@@ -531,6 +531,11 @@ def run_history(spark: SparkSession, folder: str) -> DataFrame:
     return RUNS.run_history(lake.read_ledger(RUNS.LEDGER_SCHEMA))
 
 
+def rule_trend(lake: Lake) -> DataFrame:
+    """Per rule, how it fared over every run recorded in `lake`."""
+    return RUNS.rule_trend(lake.read_all_runs("quality", "rule_summary"))
+
+
 def run_watermarks(spark: SparkSession, folder: str) -> DataFrame:
     return RUNS.run_watermarks(read_table(spark, folder, model.LEDGER_TABLE))
 

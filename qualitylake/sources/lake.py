@@ -131,6 +131,12 @@ class Lake:
         full = T.StructType([*schema.fields, T.StructField("run_id", T.StringType())])
         return self.spark.read.schema(full).parquet(self.base_path(layer, table))
 
+    def read_all_runs(self, *parts: str) -> DataFrame:
+        """Every run of a table whose files carry their own run_id column
+        (rule summaries, silver tables): files are read recursively, never
+        inferring run ids from folder names."""
+        return self.spark.read.option("recursiveFileLookup", "true").parquet(self.base_path(*parts))
+
     # gold layer ----------------------------------------------------------------
     def write_mart(self, df: DataFrame, name: str, run_id: str) -> None:
         self.write_parquet(df, "gold", name, "parquet", run_id=run_id)
