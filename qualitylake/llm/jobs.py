@@ -3,19 +3,41 @@ operator to its whole table."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from qualitylake.llm import mixing
+from qualitylake.llm import language_id, mixing
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def held_out(doc_id: str = "doc_id") -> Column:
+    """Whether a document is kept for measuring and never learnt from: one in
+    five, by its id."""
+    return F.crc32(F.col(doc_id).cast("string")) % 5 == 0
+
+
+def vocabulary(name: str) -> str:
+    """A public vocabulary file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Words that each document gives to a mix in which sources weigh 1, 2, 3,
     repeating, and no document counts more than three times."""
     mixed = mixing.mix_sources(table(spark, folder, "documents"))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"),
                         "source", "copies")
+
+
+def identify_languages(spark: SparkSession, folder: str, pieces: str | None = None) -> DataFrame:
+    """The language of every document, learnt from those not held out."""
+    docs = table(spark, folder, "documents")
+    ranks = language_id.read_pieces(pieces or vocabulary("byte_bpe_multi_50k.tiktoken"))
+    model = language_id.learn(docs.where(~held_out()), ranks)
+    found = docs.select("doc_id", held_out().alias("held_out"), language_id.identify(spark, model, "text").alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.language").alias("lang_pred"), "found.score")
