@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from qualitylake.llm import language_id, mixing
+from qualitylake.llm import language_id, mixing, toxicity
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -41,3 +41,13 @@ def identify_languages(spark: SparkSession, folder: str, pieces: str | None = No
     model = language_id.learn(docs.where(~held_out()), ranks)
     found = docs.select("doc_id", held_out().alias("held_out"), language_id.identify(spark, model, "text").alias("found"))
     return found.select("doc_id", "held_out", F.col("found.language").alias("lang_pred"), "found.score")
+
+
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """The probability that each document is toxic, learnt from the labels of
+    those not held out, with the nearest labelled examples as evidence."""
+    docs = table(spark, folder, "documents")
+    index = toxicity.learn(docs, table(spark, folder, "labels").where(~held_out()))
+    found = docs.select("doc_id", held_out().alias("held_out"), toxicity.toxicity(spark, index, "text").alias("found"))
+    return found.select("doc_id", "held_out", "found.score", (F.col("found.score") >= 0.5).cast("int").alias("predicted"),
+                        "found.evidence")
