@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qualitylake.llm import language_id, mixing, toxicity
+from qualitylake.llm.near_duplicates import near_duplicates
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -51,3 +52,8 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     found = docs.select("doc_id", held_out().alias("held_out"), toxicity.toxicity(spark, index, "text").alias("found"))
     return found.select("doc_id", "held_out", "found.score", (F.col("found.score") >= 0.5).cast("int").alias("predicted"),
                         "found.evidence")
+
+
+def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents whose sets of three-word shingles are alike by 85 % or more."""
+    return near_duplicates(table(spark, folder, "documents"), shingle_words=3, percent=85)
