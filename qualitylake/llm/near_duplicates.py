@@ -160,8 +160,9 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                         lambda other: F.struct(F.least(own_block, other).alias("i"), F.greatest(own_block, other).alias("j")))
     placed = (candidates.join(sizes, "component").withColumn("blocks", blocks)
               .select("id", "component", F.explode(pairs).alias("pair")))
+    # candidates grow with the corpus, so they are never sent to every task
     texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
-    confirmed = (texts.join(placed, "id").groupBy("component", "pair")
+    confirmed = (texts.join(placed.hint("merge"), "id").groupBy("component", "pair")
                  .applyInPandas(lambda group: _confirmed(group[["id", "text"]], shingle_words, percent), "a long, b long"))
     groups = components(confirmed).select(F.col("id").alias("first"), "component")
     classes = classes.select("same", "first").join(groups, "first", "left").select(
