@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qualitylake.llm import language_id, mixing, toxicity
+from qualitylake.llm.line_dedup import removed_places
 from qualitylake.llm.near_duplicates import near_duplicates
 
 
@@ -57,3 +58,14 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Documents whose sets of three-word shingles are alike by 85 % or more."""
     return near_duplicates(table(spark, folder, "documents"), shingle_words=3, percent=85)
+
+
+def find_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, how many lines it has and the places of those that
+    repeat an earlier line of the corpus, up to one word."""
+    docs = table(spark, folder, "documents")
+    lines = docs.select("doc_id", F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).cast("long").alias("n_lines"))
+    removed = removed_places(docs).withColumnRenamed("id", "doc_id")
+    places = F.coalesce("removed", F.array().cast("array<int>"))
+    return lines.join(removed, "doc_id", "left").select(
+        "doc_id", "n_lines", F.size(places).cast("long").alias("n_removed"), places.alias("removed_lines"))

@@ -50,11 +50,11 @@ def canonical(host: Column, path: Column) -> Column:
     return F.concat(F.regexp_replace(host, r"^www\.", ""), F.regexp_replace(path, "/+$", ""))
 
 
-def _block(key: str) -> Column:
+def block_of(key: str) -> Column:
     return F.pmod(F.xxhash64(F.col(key)), F.lit(BLOCKS)).cast("int")
 
 
-def _mask(key: str) -> Column:
+def mask_of(key: str) -> Column:
     """A few bits of a 64-bit block, taken from a second hash."""
     bits = F.xxhash64(F.col(key), F.lit("bits"))
     mask = F.lit(0).cast("long")
@@ -64,6 +64,17 @@ def _mask(key: str) -> Column:
     return mask
 
 
+def bloom_filter(keys: DataFrame, key: str) -> DataFrame:
+    """(block, bits): a filter of fixed size over a column of keys."""
+    return keys.groupBy(block_of(key).alias("block")).agg(F.bit_or(mask_of(key)).alias("bits"))
+
+
+def may_hold() -> Column:
+    """Whether a row joined with its block of a filter may be among the keys;
+    expects the columns mask and bits."""
+    return F.coalesce(F.col("bits").bitwiseAND(F.col("mask")) == F.col("mask"), F.lit(False))
+
+
 def filter_urls(urls: DataFrame, listed: DataFrame, rules: list[Rule],
                 url_id: str = "page_id", url: str = "url", listed_url: str = "url") -> DataFrame:
     """Judge every URL: the longest fitting rule decides; without one, URLs on
@@ -75,7 +86,7 @@ def filter_urls(urls: DataFrame, listed: DataFrame, rules: list[Rule],
     """
     known = (listed.select(canonical(host_of(listed_url), path_of(listed_url)).alias("known"))
              .where(F.col("known") != "").distinct())
-    bloom = (known.groupBy(_block("known").alias("block")).agg(F.bit_or(_mask("known")).alias("bits")))
+    bloom = bloom_filter(known, "known")
     fits = [((F.col("host") == r.host) | F.endswith(F.col("host"), F.lit("." + r.host)))
             & F.startswith(F.col("path"), F.lit(r.path))
             for r in sorted(rules, key=lambda r: (-len(r.name), r.name))]
@@ -86,9 +97,9 @@ def filter_urls(urls: DataFrame, listed: DataFrame, rules: list[Rule],
                        F.lit(None).cast("string"))
     judged = (urls.select(F.col(url_id).alias("url_id"), host_of(url).alias("host"), path_of(url).alias("path"))
               .withColumns({"rule": rule, "ruled": ruled, "key": canonical(F.col("host"), F.col("path"))})
-              .withColumns({"at": _block("key"), "mask": _mask("key")})
+              .withColumns({"at": block_of("key"), "mask": mask_of("key")})
               .join(F.broadcast(bloom), F.col("at") == F.col("block"), "left"))
-    possible = F.coalesce(F.col("bits").bitwiseAND(F.col("mask")) == F.col("mask"), F.lit(False))
+    possible = may_hold()
     hits = judged.where(possible).join(known, F.col("key") == F.col("known"), "left")
     both = (judged.where(~possible).withColumn("listed", F.lit(False))
             .unionByName(hits.withColumn("listed", F.col("known").isNotNull()).drop("known")))
