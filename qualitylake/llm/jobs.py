@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qualitylake.llm import language_id, mixing, toxicity
+from qualitylake.llm.embedding_dedup import near_vectors
 from qualitylake.llm.line_dedup import removed_places
 from qualitylake.llm.near_duplicates import near_duplicates
 
@@ -69,3 +70,8 @@ def find_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     places = F.coalesce("removed", F.array().cast("array<int>"))
     return lines.join(removed, "doc_id", "left").select(
         "doc_id", "n_lines", F.size(places).cast("long").alias("n_removed"), places.alias("removed_lines"))
+
+
+def group_near_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings of one label with a cosine of 0.98 or more."""
+    return near_vectors(table(spark, folder, "embeddings"))
