@@ -12,6 +12,7 @@ from qualitylake.llm import language_id, mixing, toxicity
 from qualitylake.llm.embedding_dedup import near_vectors
 from qualitylake.llm.line_dedup import removed_places
 from qualitylake.llm.near_duplicates import near_duplicates
+from qualitylake.llm.repeated_passages import without_repeated_passages
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -75,3 +76,12 @@ def find_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
 def group_near_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Embeddings of one label with a cosine of 0.98 or more."""
     return near_vectors(table(spark, folder, "embeddings"))
+
+
+def cut_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of every document without the strings of 400 bytes that
+    start more than once in the corpus."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return without_repeated_passages(docs).select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "n_removed", "n_spans",
+        F.sha2("kept", 256).alias("kept_sha256"))

@@ -17,8 +17,8 @@ import pyarrow as pa
 PIECE_BYTES = 1 << 20
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
-_BASE = 0x9E3779B97F4A7C15
-_INVERSE = pow(_BASE, -1, 1 << 64)
+BASE = 0x9E3779B97F4A7C15
+INVERSE = pow(BASE, -1, 1 << 64)
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -30,14 +30,14 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-_CODES = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
+_CODES = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(BASE))
 _CODES[SPACE] = 0
 _FOLDED = _CODES.copy()
 _FOLDED[65:91] = _CODES[97:123]
 _powers: dict[int, np.ndarray] = {}
 
 
-def _powers_of(base: int, n: int) -> np.ndarray:
+def powers_of(base: int, n: int) -> np.ndarray:
     known = _powers.get(base)
     if known is None or len(known) < n:
         steps = np.full(max(n, PIECE_BYTES), base, np.uint64)
@@ -97,8 +97,8 @@ def words_of(texts: pa.Array, fold_case: bool = False) -> Iterator[Words]:
         closes[cuts - 1] = inside[1:-1][cuts - 1]
         starts = np.flatnonzero(begins)
         if len(starts):
-            sums = np.add.reduceat(codes[part] * _powers_of(_BASE, len(part)), starts)
-            hashes = mixed(sums * _powers_of(_INVERSE, len(part))[starts])
+            sums = np.add.reduceat(codes[part] * powers_of(BASE, len(part)), starts)
+            hashes = mixed(sums * powers_of(INVERSE, len(part))[starts])
         else:
             hashes = np.zeros(0, np.uint64)
         yield Words(first, end - first, part, starts, np.flatnonzero(closes) + 1, hashes,
