@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from qualitylake.llm import language_id, mixing, toxicity
+from qualitylake.llm import byte_bpe, language_id, mixing, toxicity
 from qualitylake.llm.embedding_dedup import near_vectors
 from qualitylake.llm.line_dedup import removed_places
 from qualitylake.llm.near_duplicates import near_duplicates
@@ -85,3 +85,15 @@ def cut_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return without_repeated_passages(docs).select(
         "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "n_removed", "n_spans",
         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def encode_documents(spark: SparkSession, folder: str, ranks: str | None = None) -> DataFrame:
+    """Digests of every document's token ids and of the bytes that they decode to."""
+    table_of_ranks = byte_bpe.read_ranks(ranks or vocabulary("byte_bpe_50k.tiktoken"))
+    return token_digests(spark, byte_bpe.encode(table(spark, folder, "documents"), table_of_ranks), table_of_ranks)
+
+
+def token_digests(spark: SparkSession, encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    numbers = F.array_join(F.col("ids").cast("array<string>"), " ")
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(numbers, 256).alias("ids_sha256"),
+                          F.sha2(byte_bpe.decoded(spark, ranks, "ids"), 256).alias("decoded_sha256"))
