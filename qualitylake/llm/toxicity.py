@@ -36,7 +36,7 @@ TELLING = 5.0
 #: What a text has besides its telling terms counts as one more term of this
 #: weight, which no two texts share: one telling word is less than ten.
 REST = 5.0
-NEIGHBOURS, BLOCK, EVIDENCE = 15, 64, 3
+NEIGHBOURS, BLOCK, EVIDENCE = 15, 500, 3
 
 
 def terms_of(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -196,7 +196,8 @@ def learn(docs: DataFrame, labels: DataFrame, text: str = "text", doc_id: str =
     order = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("id"), "id"))
     chosen = usable.withColumn("place", order).where(F.col("place") <= EXAMPLES).select("id", "label")
     sample = rows.join(F.broadcast(chosen), "id").where(F.length("text") <= EXAMPLE_CHARS).toPandas()
-    sample = sample.drop_duplicates("id").sort_values("id").reset_index(drop=True)
+    sample = sample.drop_duplicates("id").sort_values(["label", "id"]).reset_index(drop=True)
+    # Examples of one label stand together, which keeps the blocks' bounds apart.
     marks = sample.label.to_numpy(float)
     base = counts.get(1, 0) / max(1, sum(counts.values()))
     none = np.zeros(0)
