@@ -23,14 +23,13 @@ LEAST_WORDS = 5
 SPACES = r"[\x20\x09-\x0D]+"
 
 
+def _words(line: str) -> Column:
+    return F.split(F.btrim(F.col(line), F.lit(" \t\r\x0b\x0c")), SPACES)
+
+
 def _lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """(id, place, line, words): every long enough line with a hash of each
-    word, and 128 bits that stand for the line as `line`."""
-    rows = docs.select(F.col(doc_id).alias("id"), F.posexplode(F.split(F.col(text), "\n")).alias("place", "raw"))
-    found = F.filter(F.split("raw", SPACES), lambda w: w != "")
-    hashed = rows.select("id", "place", F.transform(found, lambda w: F.xxhash64(w)).alias("words"))
-    line = F.struct(F.xxhash64("words").alias("a"), F.xxhash64("words", F.lit("b")).alias("b"))
-    return hashed.where(F.size("words") >= LEAST_WORDS).select("id", "place", line.alias("line"), "words")
+    """(id, place, raw): the lines of every text."""
+    return docs.select(F.col(doc_id).alias("id"), F.posexplode(F.split(F.col(text), "\n")).alias("place", "raw"))
 
 
 def _halves(words: str) -> Column:
@@ -44,9 +43,9 @@ def _halves(words: str) -> Column:
 
 
 def _neighbourhood(words: str) -> Column:
-    """Keys of the line without each of its words, and of each of its gaps."""
-    total = F.aggregate(words, F.lit(0).cast("long"), lambda a, w: a.bitwiseXOR(w))
-    n = F.size(words)
+    """Keys of the line without each of its words, and of each of its gaps;
+    `total` is what all of its words' hashes make together."""
+    total, n = F.col("total"), F.size(words)
     without = F.transform(words, lambda w, i: F.xxhash64(total.bitwiseXOR(w), i, n - 1))
     gaps = F.transform(F.sequence(F.lit(0), n), lambda i: F.xxhash64(total, i, n))
     return F.array_distinct(F.concat(without, gaps))
@@ -68,29 +67,34 @@ def _within_one_edit(a: str, b: str) -> Column:
 def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """(id, place) of every line that an earlier one repeats, up to one word;
     places count from 0.  Null texts have no lines."""
-    lines = _lines(docs, doc_id, text)
-    at = F.struct("id", "place")
-    distinct = stored(lines.groupBy("line").agg(F.min(at).alias("first"), F.count("*").alias("copies"),
-                                                F.first(_halves("words")).alias("halves")), "lines")
+    # A line stands as 128 bits, and with the keys of its halves.
+    line = F.struct(F.xxhash64("raw").alias("a"), F.xxhash64("raw", F.lit("b")).alias("b"))
+    lines = stored(_lines(docs, doc_id, text).withColumn("words", _words("raw")).where(F.size("words") >= LEAST_WORDS)
+                   .select("id", "place", line.alias("line"), _halves("words").alias("halves")), "lines")
+    distinct = stored(lines.groupBy("line").agg(F.min(F.struct("id", "place")).alias("first"), F.count("*").alias("copies"),
+                                                F.first("halves").alias("halves")), "distinct-lines")
     halves = distinct.select("line", F.explode("halves").alias("half"))
     common = halves.groupBy("half").agg(F.count("*").alias("n")).where("n > 1").select("half")
     near = stored(halves.join(common, "half", "left_semi").select("line").distinct()
-                  .join(distinct.select("line", "first"), "line"), "half-equal")
-
-    # The words of those lines only: a small filter spares most others the join.
-    key = F.col("line.a")
-    bloom = bloom_filter(near.select(key.alias("key")), "key")
-    possible = (lines.withColumns({"at": block_of("line.a"), "mask": mask_of("line.a")})
-                .join(F.broadcast(bloom), F.col("at") == F.col("block")).where(may_hold()))
-    words = stored(possible.select("id", "place", "line", "words").join(near, "line")
-                   .where((F.col("id") == F.col("first.id")) & (F.col("place") == F.col("first.place")))
-                   .select("line", "first", "words").dropDuplicates(["line"]), "line-words")
+                  .join(distinct.select("line", "first"), "line")
+                  .select("line", "first", F.xxhash64("first.id", "first.place").alias("key")), "half-equal")
+
+    # Only those lines' words are needed: a small filter spares most others the join.
+    own = (_lines(docs, doc_id, text).withColumn("key", F.xxhash64("id", "place"))
+           .withColumns({"at": block_of("key"), "mask": mask_of("key")})
+           .join(F.broadcast(bloom_filter(near, "key")), F.col("at") == F.col("block")).where(may_hold()))
+    hashes = F.transform(_words("raw"), lambda w: F.xxhash64(w)).alias("words")
+    found = (own.select("id", "place", "key", "raw").join(near, "key")
+             .where((F.col("id") == F.col("first.id")) & (F.col("place") == F.col("first.place")))
+             .select("line", "first", hashes).dropDuplicates(["line"]))
+    total = F.aggregate("words", F.lit(0).cast("long"), lambda a, w: a.bitwiseXOR(w))
+    words = stored(found.withColumn("total", total), "line-words")
     keys = words.select("line", "first", F.explode(_neighbourhood("words")).alias("key"))
     earliest = (keys.groupBy("key").agg(F.min(F.struct("first", "line")).alias("e"), F.count("*").alias("n"))
                 .where("n > 1").select("key", F.col("e.line").alias("earlier")))
     pairs = keys.join(earliest, "key").where("line != earlier").select("line", "earlier").distinct()
     before = words.select(F.col("line").alias("earlier"), F.col("words").alias("earlier_words"))
-    edited = (pairs.join(words, "line").join(before, "earlier")
+    edited = (pairs.join(words.select("line", "words"), "line").join(before, "earlier")
               .where(_within_one_edit("words", "earlier_words")).select("line").distinct())
 
     again = (distinct.where("copies > 1").select("line", "first", F.lit(False).alias("edited"))
