@@ -28,6 +28,8 @@ from qualitylake.llm.words import pieces, text_bytes
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: A block has about so many bytes of text, or one longer text.
 BLOCK_BYTES = 32 << 20
+#: A place in a block's list of words takes so many bits of a word's address.
+PLACE_BITS = 27
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -39,7 +41,7 @@ def read_ranks(path: str) -> dict[bytes, int]:
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(block, id, places, words): a row for each text; the first row of a
     block has its distinct words, the most frequent first."""
-    words_in, number = regex.compile(PATTERN), TaskContext.get().partitionId() << 24
+    words_in, number = regex.compile(PATTERN), TaskContext.get().partitionId() << 16
     for batch in batches:
         texts = batch.column(1)
         for first, end in pieces(text_bytes(texts)[1], BLOCK_BYTES):
@@ -61,12 +63,17 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             number += 1
 
 
-def _put_together(texts: pa.Table, words: pa.Table) -> pa.Table:
+def _width(ranks: dict[bytes, int]) -> type:
+    """The smallest whole numbers that hold all ids."""
+    return np.uint16 if max(ranks.values()) < 1 << 16 else np.int32
+
+
+def _put_together(texts: pa.Table, words: pa.Table, width: type) -> pa.Table:
     """The ids of each text of a block."""
     order = np.argsort(words.column("place").to_numpy())
     parts = words.column("ids").combine_chunks().take(pa.array(order)).cast(pa.large_binary())
-    offsets = np.frombuffer(parts.buffers()[1], np.int64)[: len(parts) + 1] // 4 if len(parts) else np.zeros(1, np.int64)
-    ids = np.frombuffer(parts.buffers()[2], np.int32) if len(parts) else np.zeros(0, np.int32)
+    offsets = np.frombuffer(parts.buffers()[1], np.int64)[: len(parts) + 1] // width().itemsize if len(parts) else np.zeros(1, np.int64)
+    ids = np.frombuffer(parts.buffers()[2], width) if len(parts) else np.zeros(0, width)
     length = np.diff(offsets)
     flat, ends = [], [0]
     for places in texts.column("places"):
@@ -75,7 +82,7 @@ def _put_together(texts: pa.Table, words: pa.Table) -> pa.Table:
         total = int(n.sum())
         flat.append(ids[np.repeat(offsets[at] - np.cumsum(n) + n, n) + np.arange(total)])
         ends.append(ends[-1] + total)
-    tokens = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(flat) if flat else [], pa.int32()))
+    tokens = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(flat).astype(np.int32) if flat else [], pa.int32()))
     return pa.table([texts.column("id"), tokens], ["id", "ids"])
 
 
@@ -83,12 +90,12 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], doc_id: str = "doc_id", tex
     """doc_id and ids (array of int), one row per input row.  Null and empty
     texts have no ids; special tokens are ordinary text."""
     spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast(ranks)
+    shared, width = spark.sparkContext.broadcast(ranks), _width(ranks)
 
     @F.arrow_udf("binary")
     def encoded(words: pa.Array) -> pa.Array:
         coder = tiktoken.Encoding("words", pat_str=PATTERN, mergeable_ranks=shared.value, special_tokens={})
-        return pa.array([np.array(coder.encode_ordinary(w), np.int32).tobytes() for w in words.to_pylist()], pa.binary())
+        return pa.array([np.array(coder.encode_ordinary(w), width).tobytes() for w in words.to_pylist()], pa.binary())
 
     kind = docs.schema[doc_id].dataType
     schema = T.StructType().add("block", "long").add("id", kind).add("places", "binary").add("words", T.ArrayType(T.StringType()))
@@ -98,10 +105,12 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], doc_id: str = "doc_id", tex
      .write.option("compression", "zstd").bucketBy(buckets, "block").format("parquet").saveAsTable(name))
     blocks = spark.table(name)
     places = (blocks.where("words is not null").select("block", F.posexplode("words").alias("place", "word"))
-              .groupBy("word").agg(F.collect_list(F.struct("block", "place")).alias("at"))
-              .select(encoded("word").alias("ids"), F.explode("at").alias("at")).select("at.block", "at.place", "ids"))
+              .groupBy("word").agg(F.collect_list(F.shiftleft("block", PLACE_BITS) + F.col("place")).alias("at"))
+              .select(encoded("word").alias("ids"), F.explode("at").alias("at"))
+              .select(F.shiftright("at", PLACE_BITS).alias("block"),
+                      F.col("at").bitwiseAND(F.lit((1 << PLACE_BITS) - 1)).cast("int").alias("place"), "ids"))
     joined = (blocks.select("block", "id", "places").groupBy("block").cogroup(places.groupBy("block"))
-              .applyInArrow(_put_together, T.StructType().add("id", kind).add("ids", T.ArrayType(T.IntegerType()))))
+              .applyInArrow(lambda texts, words: _put_together(texts, words, width), T.StructType().add("id", kind).add("ids", T.ArrayType(T.IntegerType()))))
     return joined.withColumnRenamed("id", doc_id)
 
 
