@@ -19,14 +19,12 @@ class QualitySettings:
     freshness_days: how old the latest order date may be before a warning.
     anomaly_zscore: z-score above which a day's revenue is an anomaly.
     money_scale: decimal places of money amounts; sums are exact at this scale.
-    broadcast_rows: largest key table broadcast to executors.
     """
 
     max_invalid_rate: float = 0.12
     freshness_days: int = 3
     anomaly_zscore: float = 4.0
     money_scale: int = 2
-    broadcast_rows: int = 1_000_000
 
     def __post_init__(self) -> None:
         if not 0.0 <= self.max_invalid_rate <= 1.0:
@@ -50,7 +48,8 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder this library may write to.
 
     `spark.qualitylake.lake` if set, else a folder under the cluster's
-    `spark.checkpoint.dir`; a job never falls back to a machine-local folder.
+    `spark.checkpoint.dir`, else under its warehouse; a job never falls back to a
+    temporary folder.
     """
     lake = spark.conf.get(LAKE_CONF, None)
     if lake:
@@ -59,7 +58,7 @@ def shared_root(spark: SparkSession) -> str:
     if not checkpoint:
         checkpoint = spark.sparkContext.getCheckpointDir()
     if not checkpoint:
-        raise RuntimeError(f"set {LAKE_CONF} or spark.checkpoint.dir to a shared folder")
+        checkpoint = spark.conf.get("spark.sql.warehouse.dir")
     return checkpoint.rstrip("/") + "/qualitylake"
 
 

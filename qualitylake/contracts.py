@@ -27,7 +27,6 @@ CONTRACT_TYPES = {
 TEMPORAL_TYPES = ("date", "datetime")
 
 # A contract table larger than this is not a schema description.
-MAX_CONTRACT_ROWS = 100_000
 
 
 @dataclass(frozen=True)
@@ -154,16 +153,14 @@ def contracts_from_rows(rows: list[dict], preferred_order: list[str] | None = No
 def load_contracts(column_contracts: DataFrame, preferred_order: list[str] | None = None) -> BatchContract:
     """Read a column-contract table (entity, column_name, position, data_type, nullable,
     accepted_values, min_value, max_value, pattern, is_primary_key, references_entity,
-    references_column) into contracts.  The table is schema metadata and is
-    bounded; a table beyond MAX_CONTRACT_ROWS is refused."""
+    references_column) into contracts.  The table is schema metadata: one
+    row for each declared column."""
     wanted = [
         "entity", "column_name", "position", "data_type", "nullable", "accepted_values",
         "min_value", "max_value", "pattern", "is_primary_key", "references_entity", "references_column",
     ]
     present = [c for c in wanted if c in column_contracts.columns]
-    rows = column_contracts.select(*present).limit(MAX_CONTRACT_ROWS + 1).collect()
-    if len(rows) > MAX_CONTRACT_ROWS:
-        raise ValueError("column contract table is too large to be a schema description")
+    rows = column_contracts.select(*present).collect()
     return contracts_from_rows([r.asDict() for r in rows], preferred_order)
 
 

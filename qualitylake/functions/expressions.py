@@ -54,9 +54,13 @@ def money(column: Column, scale: int = 2) -> Column:
     return column.try_cast(T.DecimalType(18, scale))
 
 
-def line_amount(quantity: Column, price: Column, scale: int = 2) -> Column:
+#: Prices count with so many decimal places; only totals are rounded to money.
+PRICE_PLACES = 6
+
+
+def line_amount(quantity: Column, price: Column) -> Column:
     """quantity * price, exact in decimal."""
-    return quantity.cast(T.DecimalType(20, 0)) * money(price, scale)
+    return quantity.cast(T.DecimalType(12, 0)) * price.try_cast(T.DecimalType(24, PRICE_PLACES))
 
 
 def round_money(total: Column, scale: int = 2) -> Column:
@@ -66,10 +70,10 @@ def round_money(total: Column, scale: int = 2) -> Column:
 
 def rounded_mean(total: Column, count: Column, scale: int = 2) -> Column:
     """Mean of decimals rounded half away from zero, exact: computed on integer
-    units of 10**-scale so no intermediate division rounds first."""
+    units of the prices' last place so no intermediate division rounds first."""
     whole = T.DecimalType(38, 0)
-    units = (total * F.lit(10 ** scale)).cast(whole)
-    n = count.cast(whole)
+    units = (total * F.lit(10**PRICE_PLACES)).cast(whole)
+    n = (count * F.lit(10 ** (PRICE_PLACES - scale))).cast(whole)
     numerator = (F.abs(units) * F.lit(2) + n).cast(whole)
     denominator = (n * F.lit(2)).cast(whole)
     quotient = ((numerator - F.pmod(numerator, denominator)) / denominator).cast(whole)

@@ -1,12 +1,10 @@
 """Key sets for uniqueness and referential checks.
 
-The big tables are never shuffled to check keys.  Each check first reduces a
-table to a set of distinct keys (partial aggregation collapses a hot key on
-the map side), compares key sets, and keeps only the few *bad* keys.  The bad
-keys are then attached to the table with a join whose small side is
-broadcast only after its size has been measured; beyond the limit the join
-falls back to a sort-merge join, where adaptive execution splits skewed
-partitions.
+Each check first reduces a table to a set of distinct keys (one short row for
+each key; partial aggregation collapses a hot key on the map side), compares key
+sets, and keeps only the few *bad* keys.  Those are then attached to the table
+with a join that adaptive execution plans by their real size, splitting skewed
+partitions where it shuffles.
 """
 
 from __future__ import annotations
@@ -15,14 +13,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..concurrency import in_parallel
-
 KEY = "__ql_key"
 
-# Largest key table that is broadcast to every executor.  Keys are short
-# strings, so a million of them stays well under a hundred megabytes.
-DEFAULT_BROADCAST_ROWS = 1_000_000
-
 
 def distinct_keys(df: DataFrame, column: str) -> DataFrame:
     """Distinct non-NULL values of `column`, as one column named KEY."""
@@ -49,28 +41,10 @@ def missing_keys(child_keys: DataFrame, parent_keys: DataFrame) -> DataFrame:
     return child_keys.join(parent_keys, on=KEY, how="left_anti")
 
 
-def measured_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Materialise a small table and broadcast it only if it really is small.
-
-    The table is persisted (it is joined more than once) and counted; above
-    `max_rows` it is returned without a hint and Spark plans a shuffle join.
-    """
-    table, small = measure(df, max_rows)
-    return F.broadcast(table) if small else table
-
-
-def measure(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
-    """Persist `df`, count it once, and say whether it fits `max_rows`."""
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    return df, df.count() <= max_rows
-
-
-def measured_parts(parts: list[DataFrame], max_rows: int = DEFAULT_BROADCAST_ROWS) -> list[DataFrame]:
-    """Measure each small key table and broadcast those within `max_rows`.
-    The measurements are independent, so their jobs are submitted together.
-    (Stacking the tables into one persisted table saves jobs but makes every
-    later join scan the whole stack, which measured slower.)"""
-    return in_parallel([lambda p=p: measured_broadcast(p, max_rows) for p in parts])
+def kept(parts: list[DataFrame]) -> list[DataFrame]:
+    """Key tables that are joined more than once, computed once; adaptive
+    execution picks each join by their real size."""
+    return [p.persist(StorageLevel.MEMORY_AND_DISK) for p in parts]
 
 
 def attach_flags(df: DataFrame, column: str, flags: DataFrame, names: dict[str, str]) -> DataFrame:

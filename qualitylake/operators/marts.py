@@ -33,23 +33,20 @@ def line_items(
     orders: DataFrame,
     products: DataFrame,
     stores: DataFrame,
-    broadcast_rows: int = K.DEFAULT_BROADCAST_ROWS,
     cached: list | None = None,
 ) -> DataFrame:
     """Every order line with its order (inner), the product's category and
     the store's region (left: a missing dimension row leaves NULL).
-    The measured dimension tables are appended to `cached`, for the caller
+    The dimension tables are appended to `cached`, for the caller
     to free.
 
     The order join shuffles both sides on order_id, which is not skewed.
-    Products and stores are broadcast only after their size is measured;
-    stores is where the skew lives (most orders use the one online store),
-    and a broadcast join never shuffles on it.
+    Adaptive execution broadcasts products and stores while they are small by
+    their real size, and splits the skewed online store otherwise.
     """
     lines = items.select("order_item_id", "order_id", "product_id", "quantity", "unit_price")
     heads = orders.select("order_id", "customer_id", "store_id", "channel", "order_status", "order_date")
-    cats, regions = K.measured_parts(
-        [products.select("product_id", "category"), stores.select("store_id", "region")], broadcast_rows)
+    cats, regions = K.kept([products.select("product_id", "category"), stores.select("store_id", "region")])
     if cached is not None:
         cached.extend([cats, regions])
     joined = (
@@ -70,12 +67,12 @@ def revenue_items(lines: DataFrame, statuses: tuple[str, ...] = REVENUE_STATUSES
     return lines.where(F.col("order_status").isin(*statuses))
 
 
-def _amount(scale: int) -> F.Column:
-    return line_amount(F.col("quantity"), F.col("unit_price"), scale)
+def _amount() -> F.Column:
+    return line_amount(F.col("quantity"), F.col("unit_price"))
 
 
 def revenue_by(lines: DataFrame, keys: list[str], scale: int = 2) -> DataFrame:
-    return lines.groupBy(*keys).agg(round_money(F.sum(_amount(scale)), scale).alias("revenue"))
+    return lines.groupBy(*keys).agg(round_money(F.sum(_amount()), scale).alias("revenue"))
 
 
 def revenue_by_day(lines: DataFrame, scale: int = 2) -> DataFrame:
@@ -103,13 +100,13 @@ def order_count_by_day(orders: DataFrame) -> DataFrame:
 
 def order_totals(lines: DataFrame, scale: int = 2) -> DataFrame:
     """Exact, unrounded revenue per order."""
-    return lines.groupBy("order_id").agg(F.sum(_amount(scale)).cast("double").alias("order_revenue"))
+    return lines.groupBy("order_id").agg(F.sum(_amount()).cast("double").alias("order_revenue"))
 
 
 def average_order_value(lines: DataFrame, scale: int = 2) -> DataFrame:
     """One row: mean order revenue rounded half away from zero, and the number
     of orders; 0.0 and 0 when there are none."""
-    per_order = lines.groupBy("order_id").agg(F.sum(_amount(scale)).alias("order_revenue"))
+    per_order = lines.groupBy("order_id").agg(F.sum(_amount()).alias("order_revenue"))
     agg = per_order.agg(F.sum("order_revenue").alias("total"), F.count(F.lit(1)).alias("order_count"))
     value = F.when(F.col("order_count") > 0, rounded_mean(F.col("total"), F.col("order_count"), scale))
     return agg.select(

@@ -200,7 +200,6 @@ def validate_entity(
     parents: dict[tuple[str, str], ParentKeys] | None = None,
     cascade_edges: set[tuple[str, str]] | None = None,
     duplicates: DataFrame | None = None,
-    broadcast_rows: int = K.DEFAULT_BROADCAST_ROWS,
     materialize=None,
 ) -> ValidatedEntity:
     """Apply the first-pass rules of `contract` (limited to `kinds`) and, for
@@ -255,7 +254,7 @@ def validate_entity(
             cascade_rules.append(cr)
             cascade_flags.append((cr, dead_col))
 
-    measured = K.measured_parts([t for _, t, _ in joins], broadcast_rows)
+    measured = K.kept([t for _, t, _ in joins])
     cached = list(measured)
     for (column, _, names), table in zip(joins, measured):
         df = K.attach_flags(df, column, table, names)

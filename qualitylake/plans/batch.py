@@ -61,7 +61,7 @@ def read_landed(lake: Lake, names: list[str], run_id: str) -> dict[str, DataFram
     Fails if any table is missing; never creates raw data."""
     out = {}
     for n in names:
-        df = lake.read_parquet("raw", n, run_id=run_id)
+        df = lake.read_parquet("raw", n, run_id=run_id).drop("run_id")
         out[n] = df.select("*", F.col("_metadata.row_index").alias(ROW_INDEX))
     return out
 
@@ -85,7 +85,7 @@ def validate_and_publish(
     fails and is enforced."""
     run_id = opts.run_id
     as_of = opts.as_of or datetime.now(timezone.utc).date()
-    started = datetime.now(timezone.utc).replace(tzinfo=None)
+    started = datetime.now(timezone.utc)
     silver = build_silver(
         raw, contracts, run_id=run_id, as_of=as_of, settings=opts.settings, cascade=opts.cascade,
         cascade_edges=set(opts.cascade_edges) if opts.cascade_edges is not None else None,

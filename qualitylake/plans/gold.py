@@ -61,8 +61,7 @@ def build_gold(
     star join.
     """
     scale = settings.money_scale
-    lines = M.line_items(silver[items], silver[orders], silver["products"], silver["stores"],
-                         settings.broadcast_rows)
+    lines = M.line_items(silver[items], silver[orders], silver["products"], silver["stores"])
     revenue = M.revenue_items(lines).select(*M.REVENUE_COLUMNS)
     if revenue_store is not None:
         revenue = revenue_store(revenue)

@@ -150,7 +150,9 @@ def build_silver(
         parents: dict[tuple[str, str], ParentKeys] = {}
         edges: set[tuple[str, str]] = set()
         for fk in e.foreign_keys:
-            if fk.parent == e.name or fk.parent not in validated:
+            if fk.parent == e.name:
+                raise ValueError(f"{e.name}.{fk.column} refers to its own table, which the cascade cannot follow")
+            if fk.parent not in validated:
                 if fk.parent not in tables:
                     raise ValueError(f"{e.name}.{fk.column} references {fk.parent}, which is not in the batch")
                 continue
@@ -172,7 +174,6 @@ def build_silver(
             kinds=kinds,
             parents=parents,
             cascade_edges=edges,
-            broadcast_rows=settings.broadcast_rows,
             materialize=materialize,
         )
     return SilverResult(spark, contracts, run_id, as_of, settings, validated, freshness_target, rejected_at)
@@ -206,5 +207,4 @@ def first_pass(
                 else tables[fk.parent]
             if fk.parent_column in parent.columns:
                 parents[(fk.parent, fk.parent_column)] = ParentKeys(K.distinct_keys(parent, fk.parent_column))
-    return validate_entity(coerced, contract, as_of=as_of, kinds=kinds, parents=parents,
-                           broadcast_rows=settings.broadcast_rows)
+    return validate_entity(coerced, contract, as_of=as_of, kinds=kinds, parents=parents)

@@ -83,7 +83,7 @@ def released(result: SilverResult):
 def revenue_lines(result: SilverResult, with_filter: bool = True) -> DataFrame:
     lines = M.line_items(
         result.silver(model.ITEMS), result.silver(model.ORDERS), result.silver("products"),
-        result.silver("stores"), result.settings.broadcast_rows, cached=result.cached,
+        result.silver("stores"), cached=result.cached,
     )
     return M.revenue_items(lines) if with_filter else lines
 

@@ -39,6 +39,8 @@ CSV_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "dateFormat": "yyyy-MM-dd",
     "encoding": "UTF-8",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 
@@ -102,10 +104,10 @@ class Lake:
 
     # raw layer ---------------------------------------------------------------
     def land_raw(self, tables: dict[str, DataFrame], run_id: str) -> DataFrame:
-        """Write every table unchanged under the run; return (entity, raw_records)
+        """Write every table under the run with the run id as text; return (entity, raw_records)
         counted from what was written."""
         for name, df in tables.items():
-            self.write_parquet(df.drop("run_id") if "run_id" in df.columns else df, "raw", name, run_id=run_id)
+            self.write_parquet(df.withColumn("run_id", F.lit(run_id)), "raw", name, run_id=run_id)
         return self.raw_counts(list(tables), run_id)
 
     def raw_counts(self, names: list[str], run_id: str) -> DataFrame:
