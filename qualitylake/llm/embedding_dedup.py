@@ -12,6 +12,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -77,12 +79,27 @@ def fit(sample: np.ndarray, lists: int) -> Quantiser:
 def _unit(vector: str) -> Column:
     """A vector at unit length in double precision; null unless all of its
     components are finite and one is not zero."""
-    wide = F.transform(vector, lambda v: v.cast("double"))
-    top = F.array_max(F.transform(wide, F.abs))
-    usable = ~F.exists(wide, lambda v: v.isNull() | F.isnan(v) | (F.abs(v) == float("inf"))) & (top > 0)
-    scaled = F.transform(wide, lambda v: v / top)
-    norm = F.sqrt(F.aggregate(scaled, F.lit(0.0), lambda a, v: a + v * v))
-    return F.when(F.coalesce(usable, F.lit(False)), F.transform(scaled, lambda v: v / norm + F.lit(0.0)))
+
+    @F.arrow_udf("array<double>")
+    def scaled(vectors: pa.Array) -> pa.Array:
+        lengths = pc.fill_null(pc.list_value_length(vectors), 0).to_numpy(zero_copy_only=False)
+        values = pc.fill_null(vectors.flatten(), np.nan).to_numpy(zero_copy_only=False)
+        ends = np.cumsum(lengths)
+        held = np.flatnonzero(lengths)
+        starts = (ends - lengths)[held]
+        top, norm = np.zeros(len(lengths)), np.ones(len(lengths))
+        if len(held):
+            top[held] = np.maximum.reduceat(np.abs(values), starts)
+        usable = np.isfinite(top) & (top > 0)
+        # Dividing by the largest component first keeps the squares in range.
+        values = np.where(np.repeat(usable, lengths), values, 0) / np.repeat(np.where(usable, top, 1), lengths)
+        if len(held):
+            norm[held] = np.sqrt(np.add.reduceat(values**2, starts))
+        values = values / np.repeat(np.where(usable, norm, 1), lengths) + 0.0
+        offsets = pa.array(np.concatenate(([0], ends)), pa.int32())
+        return pa.ListArray.from_arrays(offsets, pa.array(values), mask=pa.array(~usable))
+
+    return scaled(F.col(vector).cast("array<double>"))
 
 
 def near_vectors(vectors: DataFrame, vec_id: str = "vec_id", vector: str = "embedding", label: str = "label",
