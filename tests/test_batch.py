@@ -95,6 +95,21 @@ def test_failed_gate_raises_after_writing(spark, setup):
     assert lake.read_mart("pipeline_run_metadata", "run-c").first().quality_status == "fail"
 
 
+def test_failed_rerun_leaves_published_tables(spark, setup):
+    contracts, dirty, lake = setup
+    B.run_batch(spark, lake, dirty, contracts, options("run-d"))
+    before = {n: spark.table(n).collect() for n in ("silver.stores", "gold.revenue_by_day")}
+    fewer = {**dirty, "shop_orders": dirty["shop_orders"].limit(20)}
+    strict = options("run-d", enforce_gate=True,
+                     settings=dataclasses.replace(jobs.run_options().settings, max_invalid_rate=0.0))
+    with pytest.raises(B.QualityGateError):
+        B.run_batch(spark, lake, fewer, contracts, strict)
+    assert lake.read_mart("revenue_by_day", "run-d").count() < len(before["gold.revenue_by_day"])
+    for name, rows in before.items():
+        spark.catalog.refreshTable(name)
+        assert sorted(spark.table(name).collect()) == sorted(rows)
+
+
 def test_replaying_a_run_that_never_landed_fails(spark, setup):
     contracts, _, lake = setup
     with pytest.raises(MissingRunError):
