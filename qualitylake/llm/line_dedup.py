@@ -32,13 +32,23 @@ def _lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     return docs.select(F.col(doc_id).alias("id"), F.posexplode(F.split(F.col(text), "\n")).alias("place", "raw"))
 
 
-def _halves(words: str) -> Column:
-    """Keys of the first and last half, of this length and of one word less."""
+def _evenly_spaced(line: str) -> Column:
+    """The line with one space between words and none around them; few lines
+    need the regular expression."""
+    odd = F.startswith(F.col(line), F.lit(" ")) | F.endswith(F.col(line), F.lit(" "))
+    for space in ("  ", "\t", "\r", "\x0b", "\x0c"):
+        odd |= F.contains(F.col(line), F.lit(space))
+    return F.when(odd, F.btrim(F.regexp_replace(line, SPACES, " "))).otherwise(F.col(line))
+
+
+def _halves(line: str, words: str) -> Column:
+    """Keys of the first and last half of an evenly spaced line, by its number
+    of words and by one word less."""
     keys = []
     for less in (0, 1):
-        half = F.floor((F.size(words) - less) / 2).cast("int")
-        keys.append(F.xxhash64(F.slice(words, F.lit(1), half), F.lit("first")))
-        keys.append(F.xxhash64(F.slice(words, F.size(words) - half + 1, half), F.lit("last")))
+        half = F.floor((F.col(words) - less) / 2).cast("int")
+        for side, count in (("first", half), ("last", -half)):
+            keys.append(F.xxhash64(F.call_function("substring_index", F.col(line), F.lit(" "), count), F.lit(side)))
     return F.array_distinct(F.array(*keys))
 
 
@@ -69,8 +79,12 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     places count from 0.  Null texts have no lines."""
     # A line stands as 128 bits, and with the keys of its halves.
     line = F.struct(F.xxhash64("raw").alias("a"), F.xxhash64("raw", F.lit("b")).alias("b"))
-    lines = stored(_lines(docs, doc_id, text).withColumn("words", _words("raw")).where(F.size("words") >= LEAST_WORDS)
-                   .select("id", "place", line.alias("line"), _halves("words").alias("halves")), "lines")
+    n_words = F.octet_length("even") - F.octet_length(F.replace("even", F.lit(" "), F.lit(""))) + 1
+    lines = (_lines(docs, doc_id, text).withColumn("even", _evenly_spaced("raw")).withColumn("n_words", n_words)
+             .select("id", "place", line.alias("line"),
+                     F.when(F.col("n_words") >= LEAST_WORDS, _halves("even", "n_words")).alias("halves")))
+    # short lines go once stored: a filter before would be worked out on its own, from the text
+    lines = stored(lines, "lines").where("halves is not null")
     distinct = stored(lines.groupBy("line").agg(F.min(F.struct("id", "place")).alias("first"), F.count("*").alias("copies"),
                                                 F.first("halves").alias("halves")), "distinct-lines")
     halves = distinct.select("line", F.explode("halves").alias("half"))

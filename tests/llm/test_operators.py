@@ -78,6 +78,13 @@ def test_lines_within_one_word(spark):
     assert cleaned[5].text == "\nnew words in this line" and cleaned[1].text == rows[0][1] and cleaned[4].text is None
 
 
+def test_lines_with_other_spacing_are_one_word_apart_at_most(spark):
+    rows = [(1, "the red fox ran home today"), (2, " the\tred  fox ran home\x0btoday "), (3, "the red  fox ran\thome now"),
+            (4, "the red fox sat here today"), (5, "  \n\t")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {(r.id, r.place) for r in repeated_lines(docs).collect()} == {(2, 0), (3, 0)}
+
+
 @pytest.mark.parametrize("crowded", [50_000, 0])
 def test_repeated_passages(spark, crowded):
     shared = "".join(chr(97 + (i * i * i + i) % 25) for i in range(450))
