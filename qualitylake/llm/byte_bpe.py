@@ -92,10 +92,16 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], doc_id: str = "doc_id", tex
     spark = docs.sparkSession
     shared, width = spark.sparkContext.broadcast(ranks), _width(ranks)
 
-    @F.arrow_udf("binary")
-    def encoded(words: pa.Array) -> pa.Array:
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = tiktoken.Encoding("words", pat_str=PATTERN, mergeable_ranks=shared.value, special_tokens={})
-        return pa.array([np.array(coder.encode_ordinary(w), width).tobytes() for w in words.to_pylist()], pa.binary())
+        last, last_ids = None, b""
+        for batch in batches:
+            words = batch.column(0).dictionary_encode()
+            own = words.dictionary.to_pylist()
+            ids = [last_ids if w == last else np.array(coder.encode_ordinary(w), width).tobytes() for w in own]
+            if own:
+                last, last_ids = own[-1], ids[-1]
+            yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(ids, pa.binary()).take(words.indices)], ["at", "ids"])
 
     kind = docs.schema[doc_id].dataType
     schema = T.StructType().add("block", "long").add("id", kind).add("places", "binary").add("words", T.ArrayType(T.StringType()))
@@ -104,9 +110,10 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], doc_id: str = "doc_id", tex
     (docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).mapInArrow(_blocks, schema)
      .write.option("compression", "zstd").bucketBy(buckets, "block").format("parquet").saveAsTable(name))
     blocks = spark.table(name)
+    # sorted, a word's places follow each other however many blocks have it, and it is encoded once
     places = (blocks.where("words is not null").select("block", F.posexplode("words").alias("place", "word"))
-              .groupBy("word").agg(F.collect_list(F.shiftleft("block", PLACE_BITS) + F.col("place")).alias("at"))
-              .select(encoded("word").alias("ids"), F.explode("at").alias("at"))
+              .select("word", (F.shiftleft("block", PLACE_BITS) + F.col("place")).alias("at"))
+              .repartition("word").sortWithinPartitions("word").mapInArrow(encoded, "at long, ids binary")
               .select(F.shiftright("at", PLACE_BITS).alias("block"),
                       F.col("at").bitwiseAND(F.lit((1 << PLACE_BITS) - 1)).cast("int").alias("place"), "ids"))
     joined = (blocks.select("block", "id", "places").groupBy("block").cogroup(places.groupBy("block"))
