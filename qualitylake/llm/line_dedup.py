@@ -8,7 +8,9 @@ Only lines that share their first or last half with another one, as all lines
 within one edit do, need those keys.  All of it is DataFrame code.
 
 "Earliest" is by document id, then place in the text.  Words are parted by
-white space; lines of fewer than five words always stay.
+white space; in scripts written without spaces, such as Chinese or Thai, each
+character counts as a word.  Lines of fewer than five words go only if an
+earlier line has the same words; blank lines always stay.
 """
 
 from __future__ import annotations
@@ -21,10 +23,9 @@ from qualitylake.llm.url_filter import block_of, mask_of, may_hold, bloom_filter
 
 LEAST_WORDS = 5
 SPACES = r"[\x20\x09-\x0D]+"
-
-
-def _words(line: str) -> Column:
-    return F.split(F.btrim(F.col(line), F.lit(" \t\r\x0b\x0c")), SPACES)
+#: Thai, Lao, Tibetan, Burmese, Khmer, kana and Han characters.
+UNSPACED = (r"[\u0E00-\u0FFF\u1000-\u109F\u1780-\u17FF\u3005-\u3007\u3040-\u30FF\u31F0-\u31FF\u3400-\u4DBF"
+            r"\u4E00-\u9FFF\uF900-\uFAFF\uFF66-\uFF9F\x{20000}-\x{3FFFF}]")
 
 
 def _lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
@@ -34,11 +35,15 @@ def _lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
 
 def _evenly_spaced(line: str) -> Column:
     """The line with one space between words and none around them; few lines
-    need the regular expression."""
+    need the regular expressions."""
     odd = F.startswith(F.col(line), F.lit(" ")) | F.endswith(F.col(line), F.lit(" "))
     for space in ("  ", "\t", "\r", "\x0b", "\x0c"):
         odd |= F.contains(F.col(line), F.lit(space))
-    return F.when(odd, F.btrim(F.regexp_replace(line, SPACES, " "))).otherwise(F.col(line))
+    # An unspaced character has three bytes at least.
+    unspaced = (F.octet_length(line) - F.char_length(line) >= 2) & F.rlike(F.col(line), F.lit(UNSPACED))
+    parted = F.regexp_replace(F.regexp_replace(line, UNSPACED, " $0 "), SPACES, " ")
+    return (F.when(unspaced, F.btrim(parted)).when(odd, F.btrim(F.regexp_replace(line, SPACES, " ")))
+            .otherwise(F.col(line)))
 
 
 def _halves(line: str, words: str) -> Column:
@@ -77,14 +82,14 @@ def _within_one_edit(a: str, b: str) -> Column:
 def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """(id, place) of every line that an earlier one repeats, up to one word;
     places count from 0.  Null texts have no lines."""
-    # A line stands as 128 bits, and with the keys of its halves.
-    line = F.struct(F.xxhash64("raw").alias("a"), F.xxhash64("raw", F.lit("b")).alias("b"))
+    # A line stands as 128 bits of its words, and with the keys of its halves.
+    line = F.struct(F.xxhash64("even").alias("a"), F.xxhash64("even", F.lit("b")).alias("b"))
     n_words = F.octet_length("even") - F.octet_length(F.replace("even", F.lit(" "), F.lit(""))) + 1
     lines = (_lines(docs, doc_id, text).withColumn("even", _evenly_spaced("raw")).withColumn("n_words", n_words)
-             .select("id", "place", line.alias("line"),
+             .select("id", "place", F.when(F.col("even") != "", line).alias("line"),
                      F.when(F.col("n_words") >= LEAST_WORDS, _halves("even", "n_words")).alias("halves")))
-    # short lines go once stored: a filter before would be worked out on its own, from the text
-    lines = stored(lines, "lines").where("halves is not null")
+    # blank lines go once stored: a filter before would be worked out on its own, from the text
+    lines = stored(lines, "lines").where("line is not null")
     distinct = stored(lines.groupBy("line").agg(F.min(F.struct("id", "place")).alias("first"), F.count("*").alias("copies"),
                                                 F.first("halves").alias("halves")), "distinct-lines")
     halves = distinct.select("line", F.explode("halves").alias("half"))
@@ -97,7 +102,7 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     own = (_lines(docs, doc_id, text).withColumn("key", F.xxhash64("id", "place"))
            .withColumns({"at": block_of("key"), "mask": mask_of("key")})
            .join(F.broadcast(bloom_filter(near, "key")), F.col("at") == F.col("block")).where(may_hold()))
-    hashes = F.transform(_words("raw"), lambda w: F.xxhash64(w)).alias("words")
+    hashes = F.transform(F.split(_evenly_spaced("raw"), " "), lambda w: F.xxhash64(w)).alias("words")
     found = (own.select("id", "place", "key", "raw").join(near, "key")
              .where((F.col("id") == F.col("first.id")) & (F.col("place") == F.col("first.place")))
              .select("line", "first", hashes).dropDuplicates(["line"]))

@@ -73,7 +73,7 @@ def test_lines_within_one_word(spark):
     rows = [(1, "the red fox ran home today\nshort\nkeep this line as it is"), (2, "the red fox ran home\nshort"),
             (3, "a b c d e f\nthe blue fox ran home today"), (4, None), (5, "the red fox ran home today\n\nnew words in this line")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    assert {(r.id, r.place) for r in repeated_lines(docs).collect()} == {(2, 0), (3, 1), (5, 0)}
+    assert {(r.id, r.place) for r in repeated_lines(docs).collect()} == {(2, 0), (2, 1), (3, 1), (5, 0)}
     cleaned = by_id(without_repeated_lines(docs))
     assert cleaned[5].text == "\nnew words in this line" and cleaned[1].text == rows[0][1] and cleaned[4].text is None
 
@@ -85,6 +85,13 @@ def test_lines_with_other_spacing_are_one_word_apart_at_most(spark):
     assert {(r.id, r.place) for r in repeated_lines(docs).collect()} == {(2, 0), (3, 0)}
 
 
+def test_copies_of_short_and_of_unspaced_lines(spark):
+    rows = [(1, "Read more\n\n \n今天我们去公园玩"), (2, "Read more\n\n \n今天我们去公园玩\nRead less"), (3, " Read  more\n今天他们去公园玩\n你好"),
+            (4, "你们\n你好\nรักแมวมาก\nรักแมวมาย\n明天你们在学校学习")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {(r.id, r.place) for r in repeated_lines(docs).collect()} == {(2, 0), (2, 3), (3, 0), (3, 1), (4, 1), (4, 3)}
+
+
 @pytest.mark.parametrize("crowded", [50_000, 0])
 def test_repeated_passages(spark, crowded):
     shared = "".join(chr(97 + (i * i * i + i) % 25) for i in range(450))
