@@ -57,13 +57,33 @@ def _halves(line: str, words: str) -> Column:
     return F.array_distinct(F.array(*keys))
 
 
-def _neighbourhood(words: str) -> Column:
-    """Keys of the line without each of its words, and of each of its gaps;
-    `total` is what all of its words' hashes make together."""
-    total, n = F.col("total"), F.size(words)
-    without = F.transform(words, lambda w, i: F.xxhash64(total.bitwiseXOR(w), i, n - 1))
-    gaps = F.transform(F.sequence(F.lit(0), n), lambda i: F.xxhash64(total, i, n))
-    return F.array_distinct(F.concat(without, gaps))
+def _running(hashes: str) -> Column:
+    """What the hashes up to each place make together, by spans that double."""
+    bits = F.sequence(F.lit(0), F.ceil(F.log2(F.size(hashes))).cast("int"))
+    return F.aggregate(bits, F.col(hashes), lambda sums, bit: F.transform(sums, lambda x, i: x.bitwiseXOR(
+        F.coalesce(F.get(sums, i - F.call_function("shiftleft", F.lit(1), bit)), F.lit(0).cast("long")))))
+
+
+def _with_sums(lines: DataFrame) -> DataFrame:
+    """`total` is what all words of a line make together, each with its place;
+    `without` is that for the line without each of its words, where those after
+    it move up by one."""
+    moves = F.transform("words", lambda w, i: F.xxhash64(w, i).bitwiseXOR(F.xxhash64(w, i - 1)))
+    total = F.aggregate("placed", F.lit(0).cast("long"), lambda a, w: a.bitwiseXOR(w))
+    all_moved = F.col("total").bitwiseXOR(F.element_at("moved", -1))
+    without = F.zip_with("placed", "moved", lambda w, m: F.col("all_moved").bitwiseXOR(w).bitwiseXOR(m))
+    return (lines.withColumns({"placed": F.transform("words", lambda w, i: F.xxhash64(w, i)), "moves": moves})
+            .withColumns({"total": total, "moved": _running("moves")}).withColumn("all_moved", all_moved)
+            .withColumn("without", without).drop("placed", "moves", "moved", "all_moved"))
+
+
+def _neighbourhood() -> Column:
+    """Keys of the line without each of its words, and of each of its gaps.
+    All lines of a key have the same words in the same order around that place,
+    so any two of them are within one edit."""
+    n = F.size("without")
+    without = F.transform("without", lambda x, i: F.xxhash64(x, i, n - 1))
+    return F.concat(without, F.transform(F.sequence(F.lit(0), n), lambda i: F.xxhash64("total", i, n)))
 
 
 def _within_one_edit(a: str, b: str) -> Column:
@@ -106,9 +126,8 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     found = (own.select("id", "place", "key", "raw").join(near, "key")
              .where((F.col("id") == F.col("first.id")) & (F.col("place") == F.col("first.place")))
              .select("line", "first", hashes).dropDuplicates(["line"]))
-    total = F.aggregate("words", F.lit(0).cast("long"), lambda a, w: a.bitwiseXOR(w))
-    words = stored(found.withColumn("total", total), "line-words")
-    keys = words.select("line", "first", F.explode(_neighbourhood("words")).alias("key"))
+    words = stored(_with_sums(found), "line-words")
+    keys = words.select("line", "first", F.explode(_neighbourhood()).alias("key"))
     earliest = (keys.groupBy("key").agg(F.min(F.struct("first", "line")).alias("e"), F.count("*").alias("n"))
                 .where("n > 1").select("key", F.col("e.line").alias("earlier")))
     pairs = keys.join(earliest, "key").where("line != earlier").select("line", "earlier").distinct()

@@ -4,6 +4,7 @@ brute-force versions, exact round trips or held-out rows."""
 from __future__ import annotations
 
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -92,6 +93,18 @@ def test_copies_of_short_and_of_unspaced_lines(spark):
     assert {(r.id, r.place) for r in repeated_lines(docs).collect()} == {(2, 0), (2, 3), (3, 0), (3, 1), (4, 1), (4, 3)}
 
 
+def test_reordered_lines_hide_no_edit(spark):
+    def near(a, b):
+        start = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
+        return any(a[start + i:] == b[start + j:] for i, j in ((0, 0), (1, 1), (1, 0), (0, 1)))
+
+    made = random.Random(5)
+    lines = ["bacdef", "abcdef", "abcdeg"] + ["".join(made.choices("xyz", k=made.randint(5, 9))) for _ in range(150)]
+    docs = spark.createDataFrame([(i, " ".join(line)) for i, line in enumerate(lines)], "doc_id long, text string")
+    expected = {i for i, line in enumerate(lines) if any(near(line, before) for before in lines[:i])}
+    assert {r.id for r in repeated_lines(docs).collect()} == expected and 1 not in expected and 2 in expected
+
+
 @pytest.mark.parametrize("crowded", [50_000, 0])
 def test_repeated_passages(spark, crowded):
     shared = "".join(chr(97 + (i * i * i + i) % 25) for i in range(450))
