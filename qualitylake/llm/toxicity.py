@@ -1,21 +1,21 @@
 """Toxicity by the nearest labelled examples.
 
-Texts are compared by the exact cosine of their TF-IDF vectors.  The examples
-stand in an inverted index whose postings are kept by blocks of examples, each
-with its largest weight for every term: a search goes through the blocks in the
-order of their bounds and ends when no other block can hold a nearer example.
-Near examples vote with their similarity, and a logistic curve, fitted on the
-examples themselves with each one left out of its own vote, turns votes into
-probabilities.
+Texts are compared by the cosine of their TF-IDF vectors with every example,
+over all terms of the examples.  Terms that many examples have stand in a dense
+matrix, all others in an inverted index.  Near examples vote, a copy far more
+than others.  A second vote is by those terms only that the labels have
+unequally often, since most of a text's terms tell its subject.  A logistic
+curve, fitted on the examples themselves with each one left out of its own
+votes, turns both votes into a probability.
 
 Terms are lower-cased runs of letters and their first letters, which stand for
-the many endings of a stem; those that say nothing about the label are left out.
+the many endings of a stem.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -30,13 +30,16 @@ from qualitylake.llm.words import mixed, words_of
 #: characters, are taken into the index.
 EXAMPLES, EXAMPLE_CHARS = 2_000, 20_000
 STEM_BYTES = (4, 5, 6)
-#: A term stays if the two labels' shares of texts with it differ by so many
-#: standard errors.
+#: A term is telling if the two labels' shares of texts with it differ by so
+#: many standard errors.
 TELLING = 5.0
-#: What a text has besides its telling terms counts as one more term of this
-#: weight, which no two texts share: one telling word is less than ten.
+#: In the second vote, what a text has besides its telling terms counts as one
+#: more term of this weight, which no two texts share: one telling word is less
+#: than ten.
 REST = 5.0
-NEIGHBOURS, BLOCK, EVIDENCE = 15, 500, 3
+#: A term stands in the dense matrix if one in so many examples has it.
+COMMON = 16
+NEIGHBOURS, BATCH, EVIDENCE = 15, 256, 3
 
 
 def terms_of(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -56,110 +59,148 @@ def terms_of(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         yield words.n, np.concatenate(rows), np.concatenate(terms)
 
 
+def _counted(texts: pa.Array, terms: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """(number of texts, text, place in terms, count) of each text's known
+    terms, in the order of texts."""
+    for n, row, term in terms_of(texts):
+        at = np.searchsorted(terms, term)
+        at[at == len(terms)] = 0
+        known = np.flatnonzero(terms[at] == term)
+        pair, count = np.unique(row[known] * len(terms) + at[known], return_counts=True)
+        yield n, *np.divmod(pair, len(terms)), count
+
+
+def _columns(chosen: np.ndarray) -> np.ndarray:
+    """The chosen terms' places among themselves, -1 for all others."""
+    return np.where(chosen, np.cumsum(chosen) - 1, -1)
+
+
+def _matrix(n: int, row: np.ndarray, column: np.ndarray, weight: np.ndarray, width: int) -> np.ndarray:
+    out, stands = np.zeros((n, width), np.float32), column >= 0
+    out[row[stands], column[stands]] = weight[stands]
+    return out
+
+
 @dataclass
 class Examples:
-    """The index: `terms` in order, their inverse document frequencies, the
-    postings of term t and block b at starts[t, b] : starts[t, b + 1], and
-    bounds[t, b], the largest weight among them."""
+    """The index: `terms` in order and their inverse document frequencies; by
+    term, its column in the dense matrices `common` and `telling`; the postings
+    of each other term t at starts[t] : starts[t + 1]."""
 
     terms: np.ndarray
     idf: np.ndarray
     ids: np.ndarray
     labels: np.ndarray
     base: float
-    examples: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
-    weights: np.ndarray = field(default_factory=lambda: np.zeros(0))
-    starts: np.ndarray = field(default_factory=lambda: np.zeros((0, 1), np.int64))
-    bounds: np.ndarray = field(default_factory=lambda: np.zeros((0, 0)))
-    curve: tuple[float, float] = (0.0, 0.0)
-
-    def vectors(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """(places of the terms, weights) of each text, at unit length with
-        the rest of the text."""
-        for n, row, term in terms_of(texts):
-            at = np.searchsorted(self.terms, term)
-            at[at == len(self.terms)] = 0
-            known = np.flatnonzero(self.terms[at] == term) if len(self.terms) else np.zeros(0, np.int64)
-            pair, count = np.unique(row[known] * max(1, len(self.terms)) + at[known], return_counts=True)
-            row, place = np.divmod(pair, max(1, len(self.terms)))
+    curve: np.ndarray
+    common_at: np.ndarray | None = None
+    telling_at: np.ndarray | None = None
+    common: np.ndarray | None = None
+    telling: np.ndarray | None = None
+    starts: np.ndarray | None = None
+    examples: np.ndarray | None = None
+    weights: np.ndarray | None = None
+
+    def vectors(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """(number of texts, text, place of the term, weight at unit length,
+        weight beside the rest of the text) for some texts at a time."""
+        for n, row, place, count in _counted(texts, self.terms):
             weight = (1 + np.log(count)) * self.idf[place]
-            cuts = np.searchsorted(row, np.arange(n + 1))
-            for a, b in zip(cuts[:-1], cuts[1:], strict=True):
-                yield place[a:b], weight[a:b] / np.sqrt((weight[a:b] ** 2).sum() + REST**2)
-
-    def build(self, texts: pa.Array) -> None:
-        found = list(self.vectors(texts))
-        example = np.repeat(np.arange(len(found)), [len(p) for p, _ in found])
-        place = np.concatenate([p for p, _ in found]).astype(np.int64)
-        weight = np.concatenate([w for _, w in found])
-        blocks = -(-len(found) // BLOCK)
-        order = np.lexsort((example, place))
-        self.examples, self.weights = example[order], weight[order]
-        key = place[order] * blocks + self.examples // BLOCK
-        edges = np.searchsorted(key, np.arange(len(self.terms) * blocks + 1))
-        self.starts = np.stack([edges[:-1].reshape(-1, blocks), edges[1:].reshape(-1, blocks)], axis=2)
-        self.bounds = np.zeros((len(self.terms), blocks))
-        np.maximum.at(self.bounds.reshape(-1), key, self.weights)
-
-    def nearest(self, place: np.ndarray, weight: np.ndarray, but: int = -1) -> tuple[np.ndarray, np.ndarray]:
-        """The examples with the highest cosine above 0, and the cosines."""
-        best, cosine = np.zeros(0, np.int64), np.zeros(0)
-        if not len(place):
-            return best, cosine
-        bound = weight @ self.bounds[place]
-        for block in np.argsort(-bound, kind="stable"):
-            if bound[block] <= 0 or (len(cosine) == NEIGHBOURS and bound[block] < cosine[-1]):
-                break
-            scores = np.zeros(BLOCK)
-            for t, w in zip(place, weight, strict=True):
-                a, b = self.starts[t, block]
-                scores[self.examples[a:b] - block * BLOCK] += w * self.weights[a:b]
-            near = np.flatnonzero(scores)
-            near = near[near + block * BLOCK != but]
-            best = np.concatenate((best, near + block * BLOCK))
-            cosine = np.concatenate((cosine, scores[near]))
-            order = np.lexsort((best, -cosine))[:NEIGHBOURS]
-            best, cosine = best[order], cosine[order]
-        return best, cosine
-
-    def vote(self, best: np.ndarray, cosine: np.ndarray) -> float:
-        """The neighbours' labels weighted by similarity; the share of the
-        label among all texts counts like one more neighbour at half distance."""
-        return float((cosine @ self.labels[best] + 0.5 * self.base) / (cosine.sum() + 0.5))
-
-    def probability(self, vote: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-(self.curve[0] + self.curve[1] * np.asarray(vote))))
-
-
-def _curve(votes: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
+            telling = self.telling_at[place] >= 0
+            length = np.sqrt(np.bincount(row, weight**2, n))
+            beside = np.sqrt(np.bincount(row, weight**2 * telling, n) + REST**2)
+            for first in range(0, n, BATCH):
+                a, b = np.searchsorted(row, (first, first + BATCH))
+                of = row[a:b]
+                yield min(BATCH, n - first), of - first, place[a:b], weight[a:b] / length[of], weight[a:b] / beside[of]
+
+    def build(self, texts: pa.Array, common: np.ndarray, telling: np.ndarray) -> None:
+        self.common_at, self.telling_at = _columns(common), _columns(telling)
+        parts, first = [], 0
+        for n, row, *rest in self.vectors(texts):
+            parts.append((row + first, *rest))
+            first += n
+        row, place, weight, beside = (np.concatenate(x) for x in zip(*parts, strict=True))
+        self.common = _matrix(first, row, self.common_at[place], weight, common.sum()).T.copy()
+        self.telling = _matrix(first, row, self.telling_at[place], beside, telling.sum()).T.copy()
+        order = np.argsort(place, kind="stable")
+        order = order[~common[place[order]]]
+        self.starts = np.searchsorted(place[order], np.arange(len(self.terms) + 1))
+        self.examples, self.weights = row[order], weight[order]
+
+    def cosines(self, n: int, row: np.ndarray, place: np.ndarray, weight: np.ndarray) -> np.ndarray:
+        """Of n texts with every example."""
+        column = self.common_at[place]
+        out = _matrix(n, row, column, weight, len(self.common)) @ self.common
+        rare = np.flatnonzero(column < 0)
+        cuts = np.searchsorted(row[rare], np.arange(n + 1))
+        start, size = self.starts[place[rare]], self.starts[place[rare] + 1] - self.starts[place[rare]]
+        for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
+            ends = np.cumsum(size[a:b])
+            if len(ends):
+                at = np.repeat(start[a:b] - ends + size[a:b], size[a:b]) + np.arange(ends[-1])
+                shares = self.weights[at] * np.repeat(weight[rare[a:b]], size[a:b])
+                out[i] += np.bincount(self.examples[at], shares, len(self.ids))
+        return out
+
+    def nearest(self, cosines: np.ndarray, but: int | None) -> tuple[np.ndarray, np.ndarray]:
+        """The nearest examples of each text and their cosines; of equally near
+        ones the first.  but: text i is itself the example but + i."""
+        n, m = cosines.shape
+        if but is not None:
+            cosines[np.arange(n), np.arange(but, but + n)] = 0
+        rank = np.rint(cosines * 1e5).astype(np.int64) * m + np.arange(m)[::-1]
+        best = np.argpartition(rank, max(0, m - NEIGHBOURS), axis=1)[:, -NEIGHBOURS:]
+        best = np.take_along_axis(best, np.argsort(-np.take_along_axis(rank, best, 1), axis=1), 1)
+        return best, np.take_along_axis(cosines, best, 1).clip(0, 1).astype(float)
+
+    def vote(self, best: np.ndarray, weight: np.ndarray) -> np.ndarray:
+        """The neighbours' labels by weight; the share of the label among all
+        texts counts like one more neighbour at half distance."""
+        return ((weight * self.labels[best]).sum(1) + 0.5 * self.base) / (weight.sum(1) + 0.5)
+
+    def judged(self, texts: pa.Array, own: bool = False) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """(both votes, nearest examples, their cosines) for some texts at a
+        time.  own: the texts are the examples, and none votes on itself."""
+        if not len(self.terms):
+            yield np.full((len(texts), 2), self.base), np.zeros((len(texts), 0), int), np.zeros((len(texts), 0))
+            return
+        first = 0
+        for n, row, place, weight, beside in self.vectors(texts):
+            but = first if own else None
+            best, cosine = self.nearest(self.cosines(n, row, place, weight), but)
+            told = _matrix(n, row, self.telling_at[place], beside, len(self.telling)) @ self.telling
+            votes = self.vote(best, cosine / (1.001 - cosine)), self.vote(*self.nearest(told, but))
+            yield np.stack(votes, 1), best, cosine
+            first += n
+
+    def probability(self, votes: np.ndarray) -> np.ndarray:
+        return 1 / (1 + np.exp(-(self.curve[0] + votes @ self.curve[1:])))
+
+
+def _curve(votes: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Logistic regression on the votes by Newton's method, slightly ridged."""
-    x, at = np.stack([np.ones_like(votes), votes], 1), np.zeros(2)
+    x = np.column_stack([np.ones(len(votes)), votes])
+    at = np.zeros(x.shape[1])
     for _ in range(50):
         p = 1 / (1 + np.exp(-x @ at))
         slope = x.T @ (weights * (labels - p)) - 1e-2 * at
-        bend = (x * (weights * p * (1 - p))[:, None]).T @ x + 1e-2 * np.eye(2)
+        bend = (x * (weights * p * (1 - p))[:, None]).T @ x + 1e-2 * np.eye(len(at))
         step = np.linalg.solve(bend, slope)
         at += np.clip(step, -5, 5)
         if np.abs(step).max() < 1e-6:
             break
-    return float(at[0]), float(at[1])
+    return at
 
 
-def _telling(texts: pa.Array, labels: np.ndarray) -> np.ndarray:
-    """The terms that the labels' texts have unequally often."""
-    found, first = [], 0
-    for n, row, term in terms_of(texts):
-        found.append(np.unique(np.stack([term, (row + first).astype(np.uint64)]), axis=1))
-        first += n
-    term, row = np.concatenate(found, axis=1)
-    terms, which = np.unique(term, return_inverse=True)
+def _telling(with_one: np.ndarray, total: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Whether the labels' texts have a term unequally often, by the numbers of
+    texts of label 1, and of all texts, with it."""
     ones, all_ = labels.sum(), len(labels)
-    with_one = np.bincount(which, labels[row.astype(np.int64)], len(terms))
-    total = np.bincount(which, minlength=len(terms))
     share = (total + 1) / (all_ + 2)
     error = np.sqrt(share * (1 - share) * (1 / max(ones, 1) + 1 / max(all_ - ones, 1)))
     differs = np.abs(with_one / max(ones, 1) - (total - with_one) / max(all_ - ones, 1))
-    return terms[(differs >= TELLING * error) & (total >= 4)]
+    return (differs >= TELLING * error) & (total >= 4)
 
 
 def _document_counts(docs: DataFrame, text: str, terms: np.ndarray) -> np.ndarray:
@@ -168,12 +209,10 @@ def _document_counts(docs: DataFrame, text: str, terms: np.ndarray) -> np.ndarra
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(len(terms), np.int64)
         for batch in batches:
-            for n, row, term in terms_of(batch.column(0)):
-                at = np.searchsorted(terms, term)
-                at[at == len(terms)] = 0
-                known = terms[at] == term
-                total += np.bincount(np.unique(at[known] * n + row[known]) // n, minlength=len(terms))
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(terms))), pa.array(total)], ["place", "n"])
+            for _, _, place, _ in _counted(batch.column(0), terms):
+                total += np.bincount(place, minlength=len(terms))
+        found = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], ["place", "n"])
 
     counted = docs.select(text).mapInArrow(count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n"))
     known = counted.toPandas()
@@ -197,20 +236,25 @@ def learn(docs: DataFrame, labels: DataFrame, text: str = "text", doc_id: str =
     chosen = usable.withColumn("place", order).where(F.col("place") <= EXAMPLES).select("id", "label")
     sample = rows.join(F.broadcast(chosen), "id").where(F.length("text") <= EXAMPLE_CHARS).toPandas()
     sample = sample.drop_duplicates("id").sort_values(["label", "id"]).reset_index(drop=True)
-    # Examples of one label stand together, which keeps the blocks' bounds apart.
     marks = sample.label.to_numpy(float)
     base = counts.get(1, 0) / max(1, sum(counts.values()))
     none = np.zeros(0)
     if len(set(marks)) < 2:
         safe = min(max(base, 1e-6), 1 - 1e-6)
-        return Examples(none.astype(np.uint64), none, none, none, base, curve=(float(np.log(safe / (1 - safe))), 0.0))
+        return Examples(none.astype(np.uint64), none, none, none, base, np.array([np.log(safe / (1 - safe)), 0, 0]))
     texts = pa.array(sample.text, pa.large_string())
-    terms = _telling(texts, marks)
-    total = docs.count()
-    idf = np.log((1 + total) / (1 + _document_counts(docs, text, terms))) + 1 if len(terms) else none
-    index = Examples(terms, idf, sample.id.to_numpy(), marks, base)
-    index.build(texts)
-    votes = np.array([index.vote(*index.nearest(p, w, but=i)) for i, (p, w) in enumerate(index.vectors(texts))])
+    terms = np.unique(np.concatenate([np.unique(term) for _, _, term in terms_of(texts)]))
+    if not len(terms):
+        return Examples(terms, none, none, none, base, np.array([np.log(base / (1 - base)), 0, 0]))
+    with_one, total, first = np.zeros(len(terms)), np.zeros(len(terms)), 0
+    for n, row, place, _ in _counted(texts, terms):
+        with_one += np.bincount(place, marks[first + row], len(terms))
+        total += np.bincount(place, minlength=len(terms))
+        first += n
+    idf = np.log((1 + docs.count()) / (1 + _document_counts(docs, text, terms))) + 1
+    index = Examples(terms, idf, sample.id.to_numpy(), marks, base, np.zeros(3))
+    index.build(texts, total * COMMON >= len(marks), _telling(with_one, total, marks))
+    votes = np.concatenate([votes for votes, _, _ in index.judged(texts, own=True)])
     share = np.where(marks == 1, counts[1] / marks.sum(), counts[0] / (1 - marks).sum())
     index.curve = _curve(votes, marks, share / share.mean())
     return index
@@ -218,19 +262,19 @@ def learn(docs: DataFrame, labels: DataFrame, text: str = "text", doc_id: str =
 
 def toxicity(spark: SparkSession, index: Examples, text: str) -> Column:
     """struct(score, evidence): the probability that a text is toxic, and the
-    nearest examples with their similarity and label.  A text without telling
+    nearest examples with their similarity and label.  A text without known
     terms, empty or null, has no evidence and the score of the bare share."""
     shared = spark.sparkContext.broadcast(index)
 
     @F.pandas_udf("score double, evidence array<struct<example:long,similarity:double,label:int>>")
     def scored(texts: pd.Series) -> pd.DataFrame:
         index = shared.value
-        votes, evidence = [], []
-        for place, weight in index.vectors(pa.array(texts, pa.large_string())):
-            best, cosine = index.nearest(place, weight)
-            votes.append(index.vote(best, cosine))
-            evidence.append([{"example": int(index.ids[b]), "similarity": float(c), "label": int(index.labels[b])}
-                             for b, c in zip(best[:EVIDENCE], cosine[:EVIDENCE], strict=True)])
-        return pd.DataFrame({"score": index.probability(np.array(votes, float)), "evidence": evidence})
+        scores, evidence = [np.zeros(0)], []
+        for votes, best, cosine in index.judged(pa.array(texts, pa.large_string())):
+            scores.append(index.probability(votes))
+            evidence += [[{"example": int(index.ids[b]), "similarity": float(c), "label": int(index.labels[b])}
+                          for b, c in zip(near, cosines, strict=True) if c > 0]
+                         for near, cosines in zip(best[:, :EVIDENCE], cosine[:, :EVIDENCE], strict=True)]
+        return pd.DataFrame({"score": np.concatenate(scores), "evidence": evidence})
 
     return scored(text)

@@ -158,3 +158,16 @@ def test_learnt_scores(spark):
     assert scores[5].s > 0.5 and max(scores[i].s for i in range(1, 5)) < 0.5
     none = toxicity.learn(docs.limit(0), docs.select("doc_id", "toxic").limit(0))
     assert 0 <= asked.select(toxicity.toxicity(spark, none, "text")["score"]).first()[0] <= 1
+
+
+def test_copy_of_a_toxic_example_is_found_by_its_rare_words(spark):
+    # Made-up words; each pair of examples has its own, so none is frequent in one label.
+    def text(i):
+        return " ".join(f"{'abcdefghij'[i // 10]}{'klmnopqrst'[i % 10]}{end}" for end in ("ux", "ov", "iz", "ey")) + " and the"
+
+    docs = spark.createDataFrame([(i, text(i // 2), int(i // 2 % 10 == 0)) for i in range(200)], "doc_id long, text string, toxic int")
+    index = toxicity.learn(docs, docs.select("doc_id", "toxic"))
+    asked = spark.createDataFrame([(1, text(30)), (2, text(31))], "doc_id long, text string")
+    got = by_id(asked.select("doc_id", toxicity.toxicity(spark, index, "text").alias("t")))
+    assert [got[i].t.evidence[0].example for i in (1, 2)] == [60, 62] and abs(got[1].t.evidence[0].similarity - 1) < 1e-5
+    assert got[1].t.score > 0.5 > got[2].t.score
