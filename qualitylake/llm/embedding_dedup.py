@@ -27,10 +27,6 @@ SUBSPACES, CODES = 8, 64
 VECTORS_A_LIST, MOST_LISTS = 500, 1_024
 #: Rows of a list are compared in blocks of so many.
 BLOCK = 2_000
-#: How far, in parts of the largest near distance, a query looks beyond the
-#: border of its own list.  1 can miss nothing; the difference of two near
-#: vectors has all of its length in one direction only by a rare chance.
-REACH = 0.6
 
 
 @dataclass
@@ -156,7 +152,7 @@ def _linked(classes: DataFrame, shared, cosine: float) -> DataFrame:
         between = np.sqrt(((model.centres[own][:, None] - model.centres[None]) ** 2).sum(2))
         border = (far - far[np.arange(len(x)), own][:, None]) / np.maximum(2 * between, 1e-12)
         return pd.DataFrame({"list": own, "codes": [c.tobytes() for c in codes], "off": off,
-                             "visits": [np.flatnonzero(v) for v in border <= REACH * near]})
+                             "visits": [np.flatnonzero(v) for v in border <= near]})
 
     def compare(block: pd.DataFrame) -> pd.DataFrame:
         model = shared.value

@@ -6,10 +6,11 @@ from __future__ import annotations
 import os
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from qualitylake.llm import byte_bpe, fingerprints, language_id, mixing, toxicity
+from qualitylake.llm import byte_bpe, embedding_dedup, fingerprints, language_id, mixing, toxicity
 from qualitylake.llm.components import components
 from qualitylake.llm.embedding_dedup import near_vectors
 from qualitylake.llm.line_dedup import repeated_lines, without_repeated_lines
@@ -127,6 +128,15 @@ def test_near_vectors(spark):
     assert [got[i].component_id for i in (1, 2, 3, 9, 4)] == [1, 1, 1, 1, 4]
 
 
+def test_every_near_vector_counts_across_lists(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "VECTORS_A_LIST", 100)
+    made = np.random.default_rng(3).normal(size=(2000, 4)).astype(np.float32)
+    unit = made.astype(float) / np.linalg.norm(made.astype(float), axis=1)[:, None]
+    docs = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(made)], "vec_id long, embedding array<float>, label int")
+    got = by_id(near_vectors(docs), "vec_id")
+    assert [got[i].n_links for i in range(2000)] == ((unit @ unit.T >= 0.98).sum(1) - 1).tolist()
+
+
 def test_urls(spark):
     urls = ["http://A.example.net/en/x?q", "https://b.org/fr/", "http://c.com", None, "no scheme", "http://www.bad.com/p/#x"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
