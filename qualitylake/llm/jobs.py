@@ -8,11 +8,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from qualitylake.llm import byte_bpe, language_id, mixing, toxicity
+from qualitylake.llm import byte_bpe, language_id, merge_rounds, mixing, toxicity
 from qualitylake.llm.embedding_dedup import near_vectors
 from qualitylake.llm.line_dedup import removed_places
 from qualitylake.llm.near_duplicates import near_duplicates
 from qualitylake.llm.repeated_passages import without_repeated_passages
+from qualitylake.llm.source_audit import audit_sources
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -97,3 +98,18 @@ def token_digests(spark: SparkSession, encoded: DataFrame, ranks: dict[bytes, in
     numbers = F.array_join(F.col("ids").cast("array<string>"), " ")
     return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(numbers, 256).alias("ids_sha256"),
                           F.sha2(byte_bpe.decoded(spark, ranks, "ids"), 256).alias("decoded_sha256"))
+
+
+def encode_whole_texts(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Digests of every document's token ids by a tokenizer file, with its added
+    tokens, and of the text that they decode to."""
+    merges = merge_rounds.read_merges(tokenizer or vocabulary("byte_bpe_50k.json"))
+    encoded = table(spark, folder, "documents").select("doc_id", merge_rounds.encoded(spark, merges, "text").alias("ids"))
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(merge_rounds.little_endian("ids"), 256).alias("ids_sha256"),
+                          F.sha2(merge_rounds.decoded(spark, merges, "ids").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def compare_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the words
+    that mark each source."""
+    return audit_sources(table(spark, folder, "documents"))
