@@ -11,7 +11,9 @@ own batch.
 from __future__ import annotations
 
 import json
+import re
 import unicodedata
+from itertools import chain
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,10 +26,20 @@ from tokenizers import pre_tokenizers
 from qualitylake.llm.words import pieces, text_bytes
 
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-#: From here on, Unicode still assigns characters, so that two libraries may take one for a letter or not.
-UNSETTLED = regex.compile("[԰-\U0010ffff]")
+
+
+def _near_word() -> re.Pattern:
+    """The same words where all characters lie below U+0530, which the quicker
+    standard module finds."""
+    letters, numbers = ("".join(re.escape(chr(c)) for c in range(0x530) if unicodedata.category(chr(c))[0] == kind) for kind in "LN")
+    spaces = r"\t-\r\x85\xa0 "
+    return re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{letters}]+| ?[{numbers}]+| ?[^{spaces}{letters}{numbers}]+|[{spaces}]+(?![^{spaces}])|[{spaces}]+")
+
+
+NEAR_WORD = _near_word()
+FAR = re.compile("[\u0530-\U0010ffff]")
 #: Words of about so many bytes of text are merged together.
-PIECE_BYTES = 8 << 20
+PIECE_BYTES = 16 << 20
 NO_RANK = np.iinfo(np.int32).max
 
 
@@ -110,7 +122,9 @@ def merged(merges: Merges, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         keep[hit + 1] = False
         symbols, word, rank = symbols[keep], word[keep], rank[keep]
         hit -= np.arange(len(hit))
-        new = np.union1d(hit, hit[hit > 0] - 1)
+        changed = np.zeros(len(symbols) + 1, bool)
+        changed[hit] = changed[hit - 1] = True  # the place before the first symbol is the spare one at the end
+        new = np.flatnonzero(changed[:-1])
         inner = new[new < len(symbols) - 1]
         rank[new] = NO_RANK
         inner = inner[word[inner] == word[inner + 1]]
@@ -129,7 +143,9 @@ def gathered(values: np.ndarray, ends: np.ndarray, places: np.ndarray) -> tuple[
 def words_in(text: str) -> list[str]:
     """A text's words by the split pattern.  Where it has characters newer than
     Python's tables, the tokenizer library itself finds the borders."""
-    if UNSETTLED.search(text) and any(unicodedata.category(c) == "Cn" for c in set(text)):
+    if not FAR.search(text):
+        return NEAR_WORD.findall(text)
+    if any(unicodedata.category(c) == "Cn" for c in set(text)):
         found = pre_tokenizers.ByteLevel(add_prefix_space=False).pre_tokenize_str(text)
         return [text[a:b] for _, (a, b) in found]
     return WORD.findall(text)
@@ -147,18 +163,17 @@ def encoded(spark: SparkSession, merges: Merges, text: str) -> Column:
         added = regex.compile("(" + "|".join(map(regex.escape, longest_first)) + ")") if longest_first else None
         ids, ends = [np.zeros(0, np.int32)], [0]
         for first, end in pieces(text_bytes(texts)[1], PIECE_BYTES):
-            known = {whole: i for i, whole in enumerate(merges.whole)}
             found = []
             for own_text in texts.slice(first, end - first).to_pylist():
-                places: list[int] = []
-                for part in added.split(own_text or "") if added else [own_text or ""]:
-                    places += [known.setdefault(w, len(known)) for w in ([part] if part in merges.whole else words_in(part))]
-                found.append(np.array(places, np.int64))
+                parts = added.split(own_text or "") if added else [own_text or ""]
+                found.append([w for part in parts for w in ([part] if part in merges.whole else words_in(part))])
+            known = merges.whole | dict.fromkeys(chain.from_iterable(found))
             own = np.array(list(merges.whole.values()), np.int64)
             made, borders = merged(merges, [w.encode() for w in list(known)[len(own):]])
             made, borders = np.concatenate((own, made)), np.concatenate((np.arange(len(own)), borders + len(own)))
-            for places in found:
-                part, n = gathered(made, borders, places)
+            known = dict(zip(known, range(len(known))))
+            for words in found:
+                part, n = gathered(made, borders, np.fromiter(map(known.__getitem__, words), np.int64, len(words)))
                 ids.append(part.astype(np.int32))
                 ends.append(ends[-1] + n)
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids)))
