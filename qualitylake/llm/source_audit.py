@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from qualitylake.llm.storage import stored
 
-#: Longest runs of ASCII letters and of all characters beyond ASCII.
-TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
+#: Terms are what lies between ASCII characters other than letters.
+BETWEEN = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Shares are whole numbers of billionths.
 UNIT = 1_000_000_000
@@ -30,10 +30,10 @@ CELLS = 1 << 21
 KEY = ["digest", "split"]
 
 
-def terms_of(text: str) -> Column:
-    """All terms of a text, with only A to Z in lower case."""
+def lower_letters(text: str) -> Column:
+    """A text with only A to Z in lower case."""
     plain = F.octet_length(text) == F.length(text)
-    return F.regexp_extract_all(F.when(plain, F.lower(text)).otherwise(F.translate(text, UPPER, LOWER)), F.lit(TERM), F.lit(0))
+    return F.when(plain, F.lower(text)).otherwise(F.translate(text, UPPER, LOWER))
 
 
 def _split(terms: DataFrame, clashes: DataFrame | None) -> DataFrame:
@@ -47,7 +47,7 @@ def _split(terms: DataFrame, clashes: DataFrame | None) -> DataFrame:
 def kept_terms(docs: DataFrame, least: int, digest: Callable[[Column], Column]) -> tuple[DataFrame, DataFrame | None]:
     """(lang, digest, split, term) of the terms that at least `least` documents
     of a language have, and the digests that several terms share, if any."""
-    once = docs.select("lang", F.explode(F.array_distinct("terms")).alias("term")).withColumn("digest", digest(F.col("term")))
+    once = docs.select("lang", F.explode(F.array_distinct("terms")).alias("term")).where("term != ''").withColumn("digest", digest(F.col("term")))
     found = stored(once.groupBy("lang", "digest").agg(F.count("*").alias("docs"), F.min("term").alias("term"), F.max("term").alias("last"))
                    .where(F.col("docs") >= least), "terms")
     ends = found.groupBy("digest").agg(F.min("term").alias("term"), F.max("last").alias("last"))
@@ -97,7 +97,7 @@ def _between(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _counts(docs: DataFrame, kept: DataFrame, clashes: DataFrame | None, digest: Callable[[Column], Column]) -> DataFrame:
     """(lang, source, digest, split, count) of the kept terms."""
-    terms = docs.select("lang", "source", F.explode("terms").alias("term")).withColumn("digest", digest(F.col("term")))
+    terms = docs.select("lang", "source", F.explode("terms").alias("term")).where("term != ''").withColumn("digest", digest(F.col("term")))
     counts = _split(terms, clashes).groupBy("lang", "source", *KEY).agg(F.count("*").alias("count"))
     return counts.join(kept, ["lang", *KEY], "left_semi")
 
@@ -151,7 +151,7 @@ def audit_sources(docs: DataFrame, least: int = 10, top: int = 10, digest: Calla
     thousands of sources.
     """
     read = docs.select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")])
-    read = read.select("lang", "source", terms_of("text").alias("terms"))
+    read = read.select("lang", "source", F.split(lower_letters("text"), BETWEEN).alias("terms"))
     kept, clashes = kept_terms(read, least, digest)
     counts = stored(_counts(read, kept, clashes, digest), "counts")
     sources = stored(_sources(read, kept, counts), "sources")
