@@ -25,6 +25,11 @@ def null_safe(predicate: Column) -> Column:
     return F.coalesce(predicate, F.lit(False))
 
 
+def ascii_lower(column: Column) -> Column:
+    """Text with A to Z in lower case and every other character as it is."""
+    return F.translate(column, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+
+
 def iso_text(column: Column, data_type: T.DataType) -> Column:
     """Dates as YYYY-MM-DD and timestamps as ISO-8601 text, the fraction shown
     only when it is not zero."""

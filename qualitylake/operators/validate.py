@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from ..contracts import EntityContract
 from ..functions import rules as R
-from ..functions.expressions import INTERNAL, ROW_INDEX, null_safe, public_columns, row_as_json
+from ..functions.expressions import INTERNAL, ROW_INDEX, SOURCE_FILE, null_safe, public_columns, row_as_json
 from . import keys as K
 
 VIOLATIONS = INTERNAL + "violations"
@@ -118,6 +118,17 @@ class ValidatedEntity:
             )
         )
 
+    def rejected_rows(self, payload: bool = False) -> DataFrame:
+        """Each invalid row once, with its file, its position there and every
+        rule it broke in either pass; with `payload`, also the row as JSON.  The
+        table must have been read with both positions."""
+        pk = self.contract.primary_key
+        record_id = F.col(pk).cast("string") if pk in self.present else F.lit(None).cast("string")
+        row = [row_as_json(self.flagged, public_columns(self.coerced)).alias("original_payload")] if payload else []
+        return self.flagged.where(INVALID).select(
+            F.lit(self.name).alias("entity"), F.col(SOURCE_FILE).alias("source_file"), F.col(ROW_INDEX).alias("row_index"),
+            record_id.alias("record_id"), F.array_sort(F.array_distinct(F.col(VIOLATIONS)["rule_id"])).alias("rule_ids"), *row)
+
     def counts(self) -> DataFrame:
         """entity, raw_records, invalid_records, first_pass_invalid."""
         raw = self.coerced.agg(F.count(F.lit(1)).alias("raw_records"))

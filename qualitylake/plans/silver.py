@@ -63,6 +63,10 @@ class SilverResult:
         """Every violation of both passes over all entities."""
         return Q.union_all([v.violations(self.run_id, self.rejected_at) for v in self.entities.values()])
 
+    def rejected_rows(self, payload: bool = False) -> DataFrame:
+        """Every invalid row of every entity once, and where it was read."""
+        return Q.union_all([v.rejected_rows(payload) for v in self.entities.values()])
+
     def counts(self) -> DataFrame:
         """entity, raw_records, silver_records, invalid_records (rows, each once)."""
         if self._counts is None:

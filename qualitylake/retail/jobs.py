@@ -15,17 +15,24 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..concurrency import in_parallel
 from ..config import QualitySettings, new_lake
+from ..contracts import BatchContract
 from ..contracts import contract_schema as contract_schema_of
 from ..functions import rules as R
+from ..functions.expressions import ROW_INDEX, line_amount
 from ..operators import marts as M
 from ..operators import quality as Q
 from ..operators import runs as RUNS
 from ..operators import synthetic as SYN
 from ..operators.coerce import coerce_types as coerce
+from ..operators.patterns import check_pattern as pattern_violations
 from ..operators.profile import column_profile as profile_columns
 from ..operators.validate import QUARANTINE_SCHEMA
 from ..plans import batch as B
+from ..plans import impact as I
+from ..plans import repair as RP
+from ..plans.current import fold_runs, validate_runs
 from ..plans.gold import run_metadata as metadata_row
 from ..plans.silver import SINGLE_PASS, TRANSITIVE, SilverResult, build_silver, first_pass
 from ..sources import catalog
@@ -60,9 +67,10 @@ def silver_result(
     as_of: date = AS_OF,
     settings: QualitySettings = QualitySettings(),
     cascade: str | None = TRANSITIVE,
+    with_file: bool = False,
 ) -> SilverResult:
     """Validate the batch in `folder` (both passes) without writing."""
-    tables, contracts = model.load_batch(spark, folder, with_position=True)
+    tables, contracts = model.load_batch(spark, folder, with_position=True, with_file=with_file)
     return build_silver(
         tables, contracts, run_id=run_id, as_of=as_of, settings=settings, cascade=cascade,
         cascade_edges=model.SINGLE_PASS_EDGES if cascade == SINGLE_PASS else None,
@@ -309,6 +317,70 @@ def silver_channels(spark: SparkSession, folder: str) -> DataFrame:
     return _silver_table(spark, folder, "channels")
 
 
+def trace_rejected_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Every rejected raw row once: its file, its position there and all rules it
+    broke."""
+    return silver_result(spark, folder, with_file=True).rejected_rows()
+
+
+def check_pattern(spark: SparkSession, folder: str) -> DataFrame:
+    """Every id that breaks its declared format, where it is declared and where
+    other tables refer to it."""
+    return pattern_violations(*model.load_batch(spark, folder))
+
+
+def defect_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """What each broken rule costs further down: orphaned rows, and the order
+    value of the order lines among them."""
+    result = silver_result(spark, folder, with_file=True)
+    lake = Lake(spark, new_lake(spark, "impact"))
+    value = {model.ITEMS: line_amount(F.col("quantity"), F.col("unit_price"))}
+    with released(result):
+        impact = I.defect_impact(result, lambda df, name: _write_and_read(lake, df, "work", name), value)
+        return _write_and_read(lake, impact, "quality", "defect_impact")
+
+
+def contract_change_impact(spark: SparkSession, folder: str, proposed: BatchContract) -> DataFrame:
+    """Per entity, the rows that would change sides under proposed contracts.
+    Those rows are written; the run's own outputs are not touched."""
+    tables, contracts = model.load_batch(spark, folder, with_position=True, with_file=True)
+    before, after = (build_silver(tables, c, run_id=RUN_ID, as_of=AS_OF) for c in (contracts, proposed))
+    lake = Lake(spark, new_lake(spark, "proposal"))
+    with released(before), released(after):
+        moved = _write_and_read(lake, I.moved_rows(before, after), "quality", "moved_rows")
+        return _write_and_read(lake, I.contract_change_impact(before, after, moved), "quality", "contract_change_impact")
+
+
+def repair_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Repair what can be mended, validate again, and write the silver tables, the
+    quarantine of what is still invalid and a log of changed values.  The raw
+    tables stay as they are."""
+    tables, contracts = model.load_batch(spark, folder)
+    lake = Lake(spark, new_lake(spark, "repair"))
+    repaired = RP.repair_batch(tables, contracts)
+    in_parallel([lambda n=n, r=r: lake.write_parquet(r.rows, "repaired", n, run_id=RUN_ID) for n, r in repaired.items()]
+                + [lambda: lake.write_parquet(Q.union_all([r.changes for r in repaired.values()]), "quality", "repairs", run_id=RUN_ID)])
+    mended = {n: lake.read_parquet("repaired", n, run_id=RUN_ID) for n in repaired}
+    mended = {n: df.select("*", F.col("_metadata.row_index").alias(ROW_INDEX)) for n, df in mended.items()}
+    before, after = (build_silver(t, contracts, run_id=RUN_ID, as_of=AS_OF) for t in (tables, mended))
+    changed = lake.read_parquet("quality", "repairs", run_id=RUN_ID).groupBy("entity").agg(F.count(F.lit(1)).alias("repaired_values"))
+    with released(before), released(after):
+        in_parallel([lambda n=n: lake.write_parquet(after.silver(n), "silver", n, run_id=RUN_ID) for n in repaired]
+                    + [lambda: lake.write_parquet(after.quarantine(), "quarantine", "parquet", run_id=RUN_ID)])
+        now = after.counts().select("entity", F.col("raw_records").alias("left"), F.col("silver_records").alias("silver_after"))
+        counts = before.counts().join(now, "entity").join(changed, "entity", "left").fillna(0, ["repaired_values"]).select(
+            "entity", "raw_records", F.col("silver_records").alias("silver_before"), "repaired_values",
+            (F.col("raw_records") - F.col("left")).alias("dropped_copies"), "silver_after")
+        return _write_and_read(lake, counts, "quality", "repair_counts")
+
+
+def current_orders(lake: Lake, tables: dict[str, DataFrame], contracts: BatchContract, run: str) -> DataFrame:
+    """Validate order headers of several runs, each on its own, and fold them into
+    the lake's current orders.  `run` names the column with the run ids."""
+    valid = validate_runs(tables, contracts, model.ORDERS, run, as_of=AS_OF)
+    return fold_runs(lake, valid, model.ORDERS, contracts[model.ORDERS].primary_key)
+
+
 # ---------------------------------------------------------------- marts
 def line_items(spark: SparkSession, folder: str) -> DataFrame:
     """Silver order lines with their order, category and region."""

@@ -46,10 +46,11 @@ MART_NAMES = [
 ]
 
 
-def load_batch(spark: SparkSession, folder: str, with_position: bool = False) -> tuple[dict[str, DataFrame], BatchContract]:
+def load_batch(spark: SparkSession, folder: str, with_position: bool = False,
+               with_file: bool = False) -> tuple[dict[str, DataFrame], BatchContract]:
     """The six raw entity tables of `folder` and the contracts of its
     column-contract table.  With `with_position`, each row carries its
-    position in its file for the quarantine."""
-    tables = read_tables(spark, folder, ENTITIES, with_position)
+    position in its file for the quarantine, and with `with_file` that file."""
+    tables = read_tables(spark, folder, ENTITIES, with_position, with_file)
     contracts = load_contracts(read_table(spark, folder, CONTRACT_TABLE), ENTITIES)
     return tables, contracts

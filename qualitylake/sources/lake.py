@@ -10,6 +10,7 @@ Layout under a root folder (any URI Spark can write):
     json/<name>/run_id=<id>/             exports as JSON lines
     lineage/run_id=<id>/                 lineage edges
     ledger/                              append-only run ledger
+    current/<table>/version=<n>/         a table folded from several runs, newest version last
     warehouse/<database>.db/<table>/     published catalog tables
 
 A run is written by overwriting its own `run_id=<id>` directory, so a rerun
@@ -19,6 +20,8 @@ The run id is never inferred back from directory names, so '007' stays text.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -159,3 +162,28 @@ class Lake:
             return self.spark.read.schema(schema).parquet(self.base_path("ledger"))
         except AnalysisException:
             return self.spark.createDataFrame([], schema)
+
+    # tables folded from several runs -------------------------------------------------
+    def _versions(self, table: str) -> DataFrame:
+        schema = "number long, folder string"
+        try:
+            return self.spark.read.schema(schema).json(self.base_path("current", table, "versions"))
+        except AnalysisException:
+            return self.spark.createDataFrame([], schema)
+
+    def read_current(self, table: str) -> DataFrame | None:
+        """The newest version of a current table, or None before the first."""
+        newest = self._versions(table).orderBy(F.desc("number")).first()
+        return None if newest is None else self.spark.read.parquet(self.base_path("current", table, newest.folder))
+
+    def write_current(self, df: DataFrame, table: str) -> DataFrame:
+        """Write a new version beside the older ones, which `df` may read, then
+        name it in the table's list of versions.  Readers see the version before
+        until that line is there, so a write that fails changes nothing.  One
+        writer at a time."""
+        newest = self._versions(table).agg(F.max("number")).first()[0] or 0
+        folder = f"version={newest + 1}-{uuid.uuid4().hex}"
+        df.write.parquet(self.base_path("current", table, folder))
+        self.spark.createDataFrame([(newest + 1, folder)], "number long, folder string").coalesce(1).write.mode("append").json(
+            self.base_path("current", table, "versions"))
+        return self.spark.read.parquet(self.base_path("current", table, folder))
