@@ -3,82 +3,30 @@
 A line counts when it passes its row rules, its order and product survived
 validation (read whole, as static tables), its order is a revenue order, and
 its line id occurs exactly once in the whole stream.  The last condition
-needs memory across micro-batches, so lines are grouped by line id in a
-stateful operator whose state is kept by Spark's state store (sharded by
-key, checkpointed, restored after a restart).  Per line id it emits a revenue
-change: +amount when the first copy arrives, -amount when a second copy
-withdraws it, nothing afterwards.  Each micro-batch folds its changes per day
-and writes them under its batch id with overwrite, so a replayed batch
-replaces its own output; the current revenue of a day is the sum of its
-changes.  Late lines for an earlier day simply add a change to that day.
+needs memory across micro-batches: a streaming aggregate keeps one row of
+numbers for each line id in Spark's state store (sharded by key, checkpointed,
+restored after a restart).  A micro-batch writes the new state of the lines it
+touched, under its batch id with overwrite, so a replayed batch replaces its own
+output.  Current revenue takes the last state of each line and leaves out lines
+that came more than once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from datetime import date
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..contracts import EntityContract
 from ..functions import rules as R
-from ..functions.expressions import money, null_safe
+from ..functions.expressions import line_amount, null_safe, round_money
 from ..operators.coerce import coerce_types
 from ..operators.validate import row_predicate
 
-EPOCH = date(1970, 1, 1)
-
-CHANGE_SCHEMA = T.StructType(
-    [
-        T.StructField("day", T.IntegerType()),
-        T.StructField("cents", T.LongType()),
-        T.StructField("lines", T.LongType()),
-    ]
-)
-STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("copies", T.LongType()),
-        T.StructField("day", T.IntegerType()),
-        T.StructField("cents", T.LongType()),
-        T.StructField("counted", T.BooleanType()),
-    ]
-)
-
-
-def line_tracker():
-    """The per-line-id state function.  Built in a closure that uses only
-    pandas, so Spark ships it to Python workers by value and they need not
-    import this package."""
-
-    def track(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(batches), ignore_index=True)
-        if state.exists:
-            copies, day, cents, counted = state.get
-        else:
-            copies, day, cents, counted = 0, -1, 0, False
-        changes = []
-        arrived = len(rows)
-        if copies == 0 and arrived == 1:
-            row = rows.iloc[0]
-            counted = bool(row["eligible"])
-            day = int(row["day"]) if counted else -1
-            cents = int(row["cents"]) if counted else 0
-            if counted:
-                changes.append((day, cents, 1))
-        elif copies == 1 and counted:
-            changes.append((day, -cents, -1))
-            counted = False
-        state.update((copies + arrived, day, cents, counted))
-        yield pd.DataFrame(changes, columns=["day", "cents", "lines"]).astype(
-            {"day": "int32", "cents": "int64", "lines": "int64"}
-        )
-
-    return track
+LINE_SCHEMA = "line_id string, copies long, order_date date, amount decimal(38,6)"
 
 
 def eligible_lines(
@@ -89,11 +37,11 @@ def eligible_lines(
     *,
     as_of: date,
     revenue_statuses: tuple[str, ...] = ("paid", "shipped"),
-    scale: int = 2,
 ) -> DataFrame:
-    """Stream lines with their day, amount in cents and whether they count,
-    joined to the static surviving orders and products.  The line id is the
-    contract's primary key."""
+    """Stream lines with their id (the contract's primary key), day and exact
+    amount, joined to the static surviving orders and products.  Lines that
+    don't count have no amount; they still make another copy of theirs one too
+    many."""
     key = contract.primary_key
     coerced = coerce_types(items, contract)
     row_ok = F.lit(True)
@@ -111,10 +59,8 @@ def eligible_lines(
     )
     eligible = null_safe(row_ok & F.col("__o").isNotNull() & F.col("__revenue") & F.col("__product").isNotNull())
     return joined.select(
-        F.col(key).alias("line_id"),
-        eligible.alias("eligible"),
-        F.datediff(F.col("order_date"), F.lit(EPOCH)).cast("int").alias("day"),
-        (money(F.col("unit_price"), scale) * F.lit(10 ** scale) * F.col("quantity")).cast("long").alias("cents"),
+        F.col(key).cast("string").alias("line_id"), "order_date",
+        F.when(eligible, line_amount(F.col("quantity"), F.col("unit_price"))).cast("decimal(38,6)").alias("amount"),
     )
 
 
@@ -125,34 +71,24 @@ def start_revenue_stream(
     checkpoint: str,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the stateful revenue stream over `eligible_lines` output."""
-    changes = lines.groupBy("line_id").applyInPandasWithState(
-        line_tracker(), CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+    """Start the revenue stream over `eligible_lines` output."""
+    # with one copy, the greatest day and amount are that copy's own
+    state = lines.groupBy("line_id").agg(F.count(F.lit(1)).alias("copies"), F.max("order_date").alias("order_date"), F.max("amount").alias("amount"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        per_day = batch.groupBy("day").agg(F.sum("cents").alias("cents"), F.sum("lines").alias("lines"))
-        per_day.write.mode("overwrite").parquet(f"{output}/changes/batch_id={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{output}/lines/batch_id={batch_id}")
 
-    writer = changes.writeStream.outputMode("append").foreachBatch(write_batch).option(
-        "checkpointLocation", checkpoint)
+    writer = state.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
 def read_revenue(spark: SparkSession, output: str, scale: int = 2) -> DataFrame:
-    """Current daily revenue: the sum of each day's changes; days whose lines
-    were all withdrawn are absent."""
-    schema = T.StructType([*CHANGE_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
-    changes = spark.read.schema(schema).parquet(f"{output}/changes")
-    return (
-        changes.groupBy("day")
-        .agg(F.sum("cents").alias("cents"), F.sum("lines").alias("lines"))
-        .where(F.col("lines") > 0)
-        .select(
-            F.date_add(F.lit(EPOCH), F.col("day")).alias("order_date"),
-            (F.col("cents").cast(T.DecimalType(38, 0)) / F.lit(10 ** scale)).cast("double").alias("revenue"),
-        )
-        .orderBy("order_date")
-    )
+    """Current daily revenue.  A line's states differ by their number of copies
+    only upwards, so the lines that ever had two drop out."""
+    schema = T.StructType([*spark.createDataFrame([], LINE_SCHEMA).schema.fields, T.StructField("batch_id", T.LongType())])
+    states = spark.read.schema(schema).parquet(f"{output}/lines")
+    once = states.groupBy("line_id").agg(F.max("copies").alias("copies"), F.max("order_date").alias("order_date"),
+                                         F.max("amount").alias("amount")).where("copies = 1 and amount is not null")
+    return once.groupBy("order_date").agg(round_money(F.sum("amount"), scale).alias("revenue")).orderBy("order_date")

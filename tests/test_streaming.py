@@ -48,6 +48,7 @@ def test_revenue_stream_withdraws_ids_repeated_across_batches(spark):
         [("I1", "O1", "P1", 2, 1.25), ("I2", "O1", "P1", 1, 10.0), ("I3", "O2", "P1", 1, 5.0)],
         [("I2", "O1", "P1", 1, 10.0), ("I4", "O1", "P9", 1, 3.0), ("I5", "O1", "P1", 0, 3.0)],
         [("I6", "O1", "P1", 1, 0.1), ("I2", "O1", "P1", 1, 10.0), (None, "O1", "P1", 1, 1.0)],
+        [("I7", "O1", "P1", 4, 0.125), ("I8", "O9", "P1", 1, 1.0), ("I9", "O1", "P1", 1, 7.0), ("I9", "O1", "P1", 0, 7.0)],
     ]
     for rows in batches:
         _append(spark, rows, ITEMS_SCHEMA, source)
@@ -55,4 +56,4 @@ def test_revenue_stream_withdraws_ids_repeated_across_batches(spark):
         lines = eligible_lines(stream, contract, orders, products, as_of=AS_OF)
         start_revenue_stream(lines, output=out, checkpoint=ck).awaitTermination()
     got = [(r.order_date, r.revenue) for r in read_revenue(spark, out).collect()]
-    assert got == [(date(2026, 6, 1), 2.6)]
+    assert got == [(date(2026, 6, 1), 3.1)]  # 2 x 1.25, 0.1 and 4 x 0.125
