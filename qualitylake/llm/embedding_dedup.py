@@ -149,10 +149,11 @@ def _linked(classes: DataFrame, shared, cosine: float) -> DataFrame:
         x, model = np.array(units.tolist()), shared.value
         far, own = model.lists(x)
         codes, off = model.encode(x - model.centres[own])
-        between = np.sqrt(((model.centres[own][:, None] - model.centres[None]) ** 2).sum(2))
+        square = (model.centres**2).sum(1)
+        between = np.sqrt(np.maximum(square[:, None] + square - 2 * model.centres @ model.centres.T, 0))[own]
         border = (far - far[np.arange(len(x)), own][:, None]) / np.maximum(2 * between, 1e-12)
         return pd.DataFrame({"list": own, "codes": [c.tobytes() for c in codes], "off": off,
-                             "visits": [np.flatnonzero(v) for v in border <= near]})
+                             "visits": [np.flatnonzero(v) for v in border <= near + 1e-6]})
 
     def compare(block: pd.DataFrame) -> pd.DataFrame:
         model = shared.value
@@ -169,7 +170,7 @@ def _linked(classes: DataFrame, shared, cosine: float) -> DataFrame:
         possible = np.sqrt(np.maximum(far, 0)) <= near + stands.off.to_numpy()[None] + 1e-6
         ask, stand = np.flatnonzero(possible.any(axis=1)), np.flatnonzero(possible.any(axis=0))
         a, b = asks.id.to_numpy()[ask], stands.id.to_numpy()[stand]
-        linked = possible[np.ix_(ask, stand)] & (x[ask] @ y[stand].T >= cosine - 1e-12) & (a[:, None] != b[None])
+        linked = possible[np.ix_(ask, stand)] & (x[ask] @ y[stand].T >= cosine) & (a[:, None] != b[None])
         others = linked @ stands.copies.to_numpy()[stand].astype(float)
         # Ids that the links of this block connect get one common root.
         root, partner = a.copy(), b.copy()

@@ -150,9 +150,12 @@ def removed_places(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
 
 def without_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """docs with each text reduced to the lines that stay; all columns and rows
-    remain, and texts without repeated lines are as they were."""
-    removed = removed_places(docs, doc_id, text).select(F.col("id").alias("__id"), F.col("removed").alias("__removed"))
+    remain, and texts without repeated lines are as they were.  Rows with one id,
+    or none, are documents of their own unless their texts are equal too."""
+    own = F.struct(F.col(doc_id).alias("id"), F.xxhash64(text).alias("text"))
+    removed = removed_places(docs.select(own.alias("__own"), text), "__own", text).select(
+        F.col("id").alias("__id"), F.col("removed").alias("__removed"))
     left = F.filter(F.split(F.col(text), "\n"), lambda line, i: ~F.array_contains("__removed", i))
-    joined = docs.join(removed, F.col(doc_id) == F.col("__id"), "left")
+    joined = docs.join(removed, own == F.col("__id"), "left")
     cleaned = F.when(F.col("__removed").isNull(), F.col(text)).otherwise(F.array_join(left, "\n"))
     return joined.withColumn(text, cleaned).select(*docs.columns)

@@ -67,7 +67,7 @@ def mix_sources(docs: DataFrame, doc_id: str = "doc_id", source: str = "source",
     sized = stored(docs.select(F.col(doc_id).alias("doc_id"), F.col(source).alias("source"),
                                word_count(text).alias("size"), place.alias("place")), "sizes")
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
-    repeats = F.coalesce(F.floor(F.col("target") / F.col("source_size")), F.lit(0))
+    repeats = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     goals = stored(targets(weigh(sizes), max_repeats).withColumn("repeats", repeats.cast("long")), "targets")
     open_ = goals.select("source", F.lit(0).cast("long").alias("prefix"),
                          (F.col("target") - F.col("repeats") * F.col("source_size")).alias("budget"))
@@ -78,7 +78,8 @@ def mix_sources(docs: DataFrame, doc_id: str = "doc_id", source: str = "source",
     below = F.shiftright("place", HASH_BITS - LEVELS * BUCKET_BITS) < F.col("prefix")
     return (sized.join(limits, F.col("source").eqNullSafe(F.col("of")))
             .select("doc_id", "source", "size", "source_size", "target",
-                    (F.col("repeats") + below.cast("long")).alias("copies")))
+                    # documents without words lie below any threshold
+                    F.least(F.col("repeats") + below.cast("long"), F.lit(max_repeats)).cast("long").alias("copies")))
 
 
 def _refined(sized: DataFrame, open_: DataFrame, shift: int, last: bool) -> DataFrame:

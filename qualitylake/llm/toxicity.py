@@ -16,15 +16,15 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from qualitylake.llm.words import mixed, words_of
+from qualitylake.llm.words import mixed, pieces, text_bytes, words_of
 
 #: At most so many examples of each label, and only texts up to so many
 #: characters, are taken into the index.
@@ -39,13 +39,17 @@ TELLING = 5.0
 REST = 5.0
 #: A term stands in the dense matrix if one in so many examples has it.
 COMMON = 16
+#: Examples are first chosen in so many parts of each label.
+PARTS = 64
+EVIDENCE_TYPE = pa.list_(pa.struct([("example", pa.int64()), ("similarity", pa.float64()), ("label", pa.int32())]))
 NEIGHBOURS, BATCH, EVIDENCE = 15, 256, 3
 
 
 def terms_of(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(number of texts, text of each term, term) for some texts at a time."""
-    letters = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL]+", " ")
-    for words in words_of(letters):
+    # only a piece of the texts at a time is lower-cased and cleaned
+    parts = (texts.slice(first, end - first) for first, end in pieces(text_bytes(texts)[1]))
+    for words in chain.from_iterable(words_of(pc.replace_substring_regex(pc.utf8_lower(part), r"[^\pL]+", " ")) for part in parts):
         text = np.repeat(np.arange(words.n), np.diff(words.bounds))
         length = words.ends - words.starts
         rows, terms = [text], [words.hashes]
@@ -232,8 +236,12 @@ def learn(docs: DataFrame, labels: DataFrame, text: str = "text", doc_id: str =
     rows = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
     usable = rows.where(F.length("text").between(1, EXAMPLE_CHARS)).select("id").join(known, "id")
     counts = {r.label: r.n for r in known.groupBy("label").agg(F.count("*").alias("n")).collect()}
-    order = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("id"), "id"))
-    chosen = usable.withColumn("place", order).where(F.col("place") <= EXAMPLES).select("id", "label")
+    # first in many parts, so that no task orders all rows of a label
+    chosen = usable.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(PARTS)))
+    for keys in (["label", "part"], ["label"]):
+        order = F.row_number().over(Window.partitionBy(*keys).orderBy(F.xxhash64("id"), "id"))
+        chosen = chosen.withColumn("place", order).where(F.col("place") <= EXAMPLES)
+    chosen = chosen.select("id", "label")
     sample = rows.join(F.broadcast(chosen), "id").where(F.length("text") <= EXAMPLE_CHARS).toPandas()
     sample = sample.drop_duplicates("id").sort_values(["label", "id"]).reset_index(drop=True)
     marks = sample.label.to_numpy(float)
@@ -266,15 +274,15 @@ def toxicity(spark: SparkSession, index: Examples, text: str) -> Column:
     terms, empty or null, has no evidence and the score of the bare share."""
     shared = spark.sparkContext.broadcast(index)
 
-    @F.pandas_udf("score double, evidence array<struct<example:long,similarity:double,label:int>>")
-    def scored(texts: pd.Series) -> pd.DataFrame:
+    @F.arrow_udf("score double, evidence array<struct<example:long,similarity:double,label:int>>")
+    def scored(texts: pa.Array) -> pa.Array:
         index = shared.value
         scores, evidence = [np.zeros(0)], []
-        for votes, best, cosine in index.judged(pa.array(texts, pa.large_string())):
+        for votes, best, cosine in index.judged(texts):
             scores.append(index.probability(votes))
             evidence += [[{"example": int(index.ids[b]), "similarity": float(c), "label": int(index.labels[b])}
                           for b, c in zip(near, cosines, strict=True) if c > 0]
                          for near, cosines in zip(best[:, :EVIDENCE], cosine[:, :EVIDENCE], strict=True)]
-        return pd.DataFrame({"score": np.concatenate(scores), "evidence": evidence})
+        return pa.StructArray.from_arrays([pa.array(np.concatenate(scores)), pa.array(evidence, EVIDENCE_TYPE)], ["score", "evidence"])
 
     return scored(text)
