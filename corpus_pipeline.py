@@ -40,10 +40,10 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix takes them: not at all, or up to three
     times."""
     taken = mix_sources(docs).where("copies > 0").select(
-        F.col("doc_id").alias("id"), F.col("source").alias("of"), "copies").distinct()
-    same = F.col("doc_id").eqNullSafe(F.col("id")) & F.col("source").eqNullSafe(F.col("of"))
-    each = F.explode(F.sequence(F.lit(1), F.col("copies")))
-    return docs.join(taken, same).withColumn("copy", each).select(docs.columns)
+        F.col("doc_id").alias("__id"), F.col("source").alias("__source"), F.col("copies").alias("__copies")).distinct()
+    same = F.col("doc_id").eqNullSafe(F.col("__id")) & F.col("source").eqNullSafe(F.col("__source"))
+    each = F.explode(F.sequence(F.lit(1), F.col("__copies")))
+    return docs.join(taken, same).withColumn("__copy", each).select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
