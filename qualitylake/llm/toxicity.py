@@ -121,12 +121,16 @@ class Examples:
     def build(self, texts: pa.Array, common: np.ndarray, telling: np.ndarray) -> None:
         self.common_at, self.telling_at = _columns(common), _columns(telling)
         parts, first = [], 0
-        for n, row, *rest in self.vectors(texts):
-            parts.append((row + first, *rest))
+        for n, row, place, weight, beside in self.vectors(texts):
+            # half the width, since the driver holds those of all examples
+            parts.append(((row + first).astype(np.int32), place.astype(np.int32), weight.astype(np.float32), beside.astype(np.float32)))
             first += n
         row, place, weight, beside = (np.concatenate(x) for x in zip(*parts, strict=True))
-        self.common = _matrix(first, row, self.common_at[place], weight, common.sum()).T.copy()
-        self.telling = _matrix(first, row, self.telling_at[place], beside, telling.sum()).T.copy()
+        del parts
+        for name, at, value in (("common", self.common_at, weight), ("telling", self.telling_at, beside)):
+            own = np.flatnonzero(at[place] >= 0)
+            setattr(self, name, _matrix(at.max() + 1, at[place[own]], row[own], value[own], first))
+        del beside
         order = np.argsort(place, kind="stable")
         order = order[~common[place[order]]]
         self.starts = np.searchsorted(place[order], np.arange(len(self.terms) + 1))
