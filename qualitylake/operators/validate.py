@@ -61,9 +61,9 @@ QUARANTINE_SCHEMA = T.StructType(
 class ValidatedEntity:
     """One entity after validation.
 
-    `tagged` is lazy and as large as the input.  `flagged` holds only rows with
-    at least one violation and is persisted, because the quarantine, counts
-    and the children's cascade all read it.
+    `tagged` is as large as the input, and lazy unless it was materialized.
+    `flagged` holds only rows with at least one violation and is persisted or
+    stored, because the quarantine, counts and the children's cascade all read it.
     """
 
     contract: EntityContract
@@ -220,8 +220,9 @@ def validate_entity(
     `parents` maps (parent entity, parent column) to its key sets; foreign
     keys whose parent is not given are skipped.  `duplicates` may pass a
     precomputed set of repeated primary-key values.  `materialize`, if
-    given, stores the flagged rows (for example as a written table) and
-    returns them read back; by default they are persisted.
+    given, stores the tagged rows (for example as a written table) and returns
+    them read back, so that the rules and key joins run once for all outputs; by
+    default only rows that broke a rule are persisted.
     """
     parents = parents or {}
     present = set(coerced.columns)
@@ -293,11 +294,11 @@ def validate_entity(
         invalid.alias(INVALID),
         tags.cast(VIOLATION_TYPE).alias(VIOLATIONS),
     )
-    flagged = tagged.where(F.size(VIOLATIONS) > 0)
     if materialize is not None:
-        flagged = materialize(flagged, contract.name)
+        tagged = materialize(tagged, contract.name)
+        flagged = tagged.where(INVALID)
     else:
-        flagged = flagged.persist(StorageLevel.MEMORY_AND_DISK)
+        flagged = tagged.where(INVALID).persist(StorageLevel.MEMORY_AND_DISK)
     return ValidatedEntity(contract, coerced, rules, cascade_rules, tagged, flagged, present, cached)
 
 

@@ -24,7 +24,7 @@ from ..functions.expressions import ROW_INDEX
 from ..operators import lineage as L
 from ..operators import quality as Q
 from ..operators import runs as RUNS
-from ..operators.validate import QUARANTINE_SCHEMA
+from ..operators.validate import INVALID, QUARANTINE_SCHEMA
 from ..sources import catalog
 from ..sources.lake import Lake, MissingRunError
 from .gold import build_gold
@@ -56,6 +56,18 @@ def _write_and_read(lake: Lake, df: DataFrame, *parts: str, run_id: str) -> Data
     return lake.read_parquet(*parts, run_id=run_id)
 
 
+def stored_once(lake: Lake, run_id: str):
+    """Store an entity's tagged rows under the run, apart by validity, so that
+    each output reads only its own part."""
+
+    def store(df: DataFrame, name: str) -> DataFrame:
+        path = lake.run_path("work", "tagged", name, run_id=run_id)
+        df.write.mode("overwrite").partitionBy(INVALID).parquet(path)
+        return lake.spark.read.schema(df.schema).parquet(path)
+
+    return store
+
+
 def read_landed(lake: Lake, names: list[str], run_id: str) -> dict[str, DataFrame]:
     """The landed tables of a run, each row with its position in its file.
     Fails if any table is missing; never creates raw data."""
@@ -90,7 +102,7 @@ def validate_and_publish(
         raw, contracts, run_id=run_id, as_of=as_of, settings=opts.settings, cascade=opts.cascade,
         cascade_edges=set(opts.cascade_edges) if opts.cascade_edges is not None else None,
         freshness_target=opts.freshness_target, rejected_at=started,
-        materialize=lambda df, name: _write_and_read(lake, df, "work", "flagged", name, run_id=run_id),
+        materialize=stored_once(lake, run_id),
     )
     quarantine_path = lake.run_path("quarantine", "parquet", run_id=run_id)
     try:

@@ -139,7 +139,7 @@ def build_silver(
     default every declared foreign key.  A foreign key whose parent table is
     not in the batch is an error; one whose parent column is absent is
     skipped (its presence rule reports it).  `materialize(df, entity)`
-    stores each entity's flagged rows (see `validate_entity`).
+    stores each entity's tagged rows (see `validate_entity`).
     """
     if cascade not in (TRANSITIVE, SINGLE_PASS, None):
         raise ValueError(f"unknown cascade mode {cascade!r}")

@@ -68,13 +68,15 @@ def silver_result(
     settings: QualitySettings = QualitySettings(),
     cascade: str | None = TRANSITIVE,
     with_file: bool = False,
+    materialize=None,
 ) -> SilverResult:
-    """Validate the batch in `folder` (both passes) without writing."""
+    """Validate the batch in `folder` (both passes).  Nothing is written unless
+    `materialize` stores the tagged rows."""
     tables, contracts = model.load_batch(spark, folder, with_position=True, with_file=with_file)
     return build_silver(
         tables, contracts, run_id=run_id, as_of=as_of, settings=settings, cascade=cascade,
         cascade_edges=model.SINGLE_PASS_EDGES if cascade == SINGLE_PASS else None,
-        freshness_target=model.FRESHNESS_TARGET,
+        freshness_target=model.FRESHNESS_TARGET, materialize=materialize,
     )
 
 
@@ -263,14 +265,14 @@ def entity_invalid_rates(spark: SparkSession, folder: str) -> DataFrame:
 def silver_build(spark: SparkSession, folder: str) -> DataFrame:
     """Validate the batch and write silver tables, quarantine, rule summary
     and gate; return per-entity counts."""
-    result = silver_result(spark, folder)
     lake = Lake(spark, new_lake(spark, "silver"))
+    result = silver_result(spark, folder, materialize=B.stored_once(lake, RUN_ID))
+    qpath = lake.run_path("quarantine", "parquet", run_id=RUN_ID)
     with released(result):
-        for name in model.ENTITIES:
-            lake.write_parquet(result.silver(name), "silver", name, run_id=RUN_ID)
-        qpath = lake.write_parquet(result.quarantine(), "quarantine", "parquet", run_id=RUN_ID)
-        lake.write_parquet(result.rule_summary(), "quality", "rule_summary", run_id=RUN_ID)
-        lake.write_parquet(result.gate(qpath), "gold", "data_quality_pass_fail_summary", "parquet", run_id=RUN_ID)
+        in_parallel([lambda n=name: lake.write_parquet(result.silver(n), "silver", n, run_id=RUN_ID) for name in model.ENTITIES] + [
+            lambda: lake.write_parquet(result.quarantine(), "quarantine", "parquet", run_id=RUN_ID),
+            lambda: lake.write_parquet(result.rule_summary(), "quality", "rule_summary", run_id=RUN_ID),
+            lambda: lake.write_parquet(result.gate(qpath), "gold", "data_quality_pass_fail_summary", "parquet", run_id=RUN_ID)])
         raw = lake.spark.createDataFrame(
             result.counts().select("entity", "raw_records").collect(), "entity string, raw_records bigint")
     silver_counts = Q.union_all([

@@ -27,6 +27,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
+from ..concurrency import in_parallel
+
 # CSV settings that let any text survive a round trip: quotes are doubled,
 # fields with separators or line breaks are quoted, NULL is an empty field
 # and the empty string a quoted empty field ("").  On reading, a quoted empty
@@ -109,8 +111,8 @@ class Lake:
     def land_raw(self, tables: dict[str, DataFrame], run_id: str) -> DataFrame:
         """Write every table under the run with the run id as text; return (entity, raw_records)
         counted from what was written."""
-        for name, df in tables.items():
-            self.write_parquet(df.withColumn("run_id", F.lit(run_id)), "raw", name, run_id=run_id)
+        in_parallel([lambda n=name, df=df: self.write_parquet(df.withColumn("run_id", F.lit(run_id)), "raw", n, run_id=run_id)
+                     for name, df in tables.items()])
         return self.raw_counts(list(tables), run_id)
 
     def raw_counts(self, names: list[str], run_id: str) -> DataFrame:
