@@ -10,7 +10,6 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from qualitylake.llm import merge_rounds
@@ -75,14 +74,14 @@ def divergences(rows, least, top):
     return sorted(out)
 
 
-@pytest.mark.parametrize("digest", [F.xxhash64, lambda term: F.length(term).cast("long")], ids=["no clash", "clashes"])
-def test_sources_differ_as_counted_one_by_one(spark, digest):
+@pytest.mark.parametrize("bits", [64, 2], ids=["no clash", "clashes"])
+def test_sources_differ_as_counted_one_by_one(spark, bits):
     random.seed(7)
     words = ["The", "the", "été", "ÉTÉ", "a", "b1c", "日本", "x-y", "longer", "words"]
     rows = [(" ".join(random.choices(words, k=random.randrange(12))), random.choice(["en", "fr", None]), random.choice(["s1", "s2", "s3", None]))
             for _ in range(150)] + [(None, "de", "s1"), ("", "de", "s2"), ("only here", "it", "s1"), (None, None, None)]
     docs = spark.createDataFrame([(*r, "x") for r in rows], "text string, lang string, source string, term string")
-    got = audit_sources(docs, least=4, top=3, digest=digest)
+    got = audit_sources(docs, least=4, top=3, bits=bits)
     assert sorted(map(tuple, got.collect())) == divergences(rows, 4, 3)
     assert audit_sources(docs.limit(0)).count() == 0
 
