@@ -9,7 +9,7 @@ product or store never reaches one task whole.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.expressions import line_amount, round_money, rounded_mean
@@ -93,6 +93,27 @@ def revenue_by_category(lines: DataFrame, scale: int = 2) -> DataFrame:
     return revenue_by(lines, ["category"], scale).orderBy(F.desc("revenue"), F.asc("category"))
 
 
+def customer_retention(lines: DataFrame, scale: int = 2) -> DataFrame:
+    """How many customers of each starting month buy again in later months, and
+    what they spend.  A customer starts in the month of their first line.
+
+    Lines are first summed by customer and month, so an account that many orders
+    share is a few rows afterwards.  Lines without a customer count as one
+    customer, so that revenue adds up to that of all lines.
+    """
+    month = F.trunc("order_date", "month").alias("month")
+    active = lines.groupBy("customer_id", month).agg(F.sum(_amount()).alias("amount"))
+    first = F.min("month").over(Window.partitionBy("customer_id"))
+    cohorts = active.withColumn("cohort_month", first).groupBy("cohort_month", "month").agg(
+        F.count(F.lit(1)).alias("customers"), F.sum("amount").alias("amount"))
+    # all customers of a cohort are there in its first month
+    size = F.max(F.when(F.col("month") == F.col("cohort_month"), F.col("customers"))).over(Window.partitionBy("cohort_month"))
+    since = (F.year("month") - F.year("cohort_month")) * 12 + F.month("month") - F.month("cohort_month")
+    return cohorts.withColumn("cohort_customers", size).select(
+        "cohort_month", since.cast("int").alias("months_since"), "cohort_customers", "customers",
+        (F.col("customers") / F.col("cohort_customers")).alias("retention"), round_money(F.col("amount"), scale).alias("revenue"))
+
+
 def order_count_by_day(orders: DataFrame) -> DataFrame:
     """Orders per order date in every status, with or without lines."""
     return orders.groupBy("order_date").agg(F.count(F.lit(1)).alias("order_count")).orderBy("order_date")

@@ -22,6 +22,7 @@ from ..contracts import contract_schema as contract_schema_of
 from ..functions import rules as R
 from ..functions.expressions import ROW_INDEX, line_amount
 from ..operators import marts as M
+from ..operators import propose as PR
 from ..operators import quality as Q
 from ..operators import runs as RUNS
 from ..operators import synthetic as SYN
@@ -142,6 +143,13 @@ def contract_schema(spark: SparkSession, folder: str) -> DataFrame:
     return contract_schema_of(read_table(spark, folder, model.CONTRACT_TABLE))
 
 
+def propose_contracts(spark: SparkSession, folder: str) -> DataFrame:
+    """First contracts for the six raw tables, derived from their data alone."""
+    lake = Lake(spark, new_lake(spark, "proposal"))
+    return PR.propose_contracts(read_tables(spark, folder, model.ENTITIES),
+                                lambda values: _write_and_read(lake, values, "work", "values"))
+
+
 def coerce_types(spark: SparkSession, folder: str, entity: str = model.ITEMS, run_id: str = RUN_ID) -> DataFrame:
     """One entity cast to its contract types, with the run id."""
     tables, contracts = model.load_batch(spark, folder)
@@ -423,6 +431,14 @@ def revenue_by_category(spark: SparkSession, folder: str) -> DataFrame:
                  result=result)
 
 
+def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers of each starting month who buy again, and what they spend."""
+    result = silver_result(spark, folder)
+    return _mart(spark, "customer_retention",
+                 M.customer_retention(revenue_lines(result), result.settings.money_scale),
+                 result=result)
+
+
 def order_count_by_day(spark: SparkSession, folder: str) -> DataFrame:
     result = silver_result(spark, folder)
     return _mart(spark, "order_count_by_day",
