@@ -23,8 +23,8 @@ from qualitylake.llm.words import words_of
 UNDETERMINED = "und"
 #: Longer pieces of the vocabulary are left out, and longer words are cut.
 PIECE_BYTES, WORD_BYTES = 8, 24
-#: The models are fitted on at most so many documents a language, each of at
-#: most so many characters.
+#: The models are fitted on at most so many documents a language; those above so
+#: many characters are taken only where there are too few others.
 SAMPLE_DOCS, SAMPLE_CHARS = 400, 20_000
 _CHUNK = 1 << 14
 
@@ -92,10 +92,12 @@ def _by_length(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterat
 
 
 def fit(pieces: list[bytes], words: list[str], counts: np.ndarray, languages: list[str], rounds: int = 3) -> LanguageModel:
-    """Expectation maximisation over all segmentations of the given words;
-    counts: words x languages."""
+    """Expectation maximisation over all segmentations of the given words, cut
+    into parts as for scoring; counts: words x languages."""
     model = _empty_model(pieces, languages)
-    encoded = [w.encode()[:WORD_BYTES] for w in words]
+    whole = [w.encode() for w in words]
+    encoded = [w[at : at + WORD_BYTES] for w in whole for at in range(0, len(w), WORD_BYTES)]
+    counts = np.repeat(counts, [-(-len(w) // WORD_BYTES) for w in whole], axis=0)
     ends = np.cumsum([len(w) for w in encoded])
     starts = ends - [len(w) for w in encoded]
     data = np.frombuffer(b"".join(encoded), np.uint8)
@@ -123,9 +125,9 @@ def sample_words(docs: DataFrame, text: str, language: str, doc_id: str) -> Data
     """Word counts (word, language, n) of a bounded sample of documents with a
     known language, chosen by a hash of the id."""
     known = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"), F.col(language).alias("language"))
-    known = known.where(F.col("language").isNotNull() & (F.length("text") <= SAMPLE_CHARS))
-    place = F.row_number().over(Window.partitionBy("language").orderBy(F.xxhash64("id"), "id"))
-    chosen = known.select("id", "language").withColumn("place", place).where(F.col("place") <= SAMPLE_DOCS).select("id")
+    known = known.where(F.col("language").isNotNull() & F.col("text").isNotNull())
+    place = F.row_number().over(Window.partitionBy("language").orderBy("long", F.xxhash64("id"), "id"))
+    chosen = known.select("id", "language", (F.length("text") > SAMPLE_CHARS).alias("long")).withColumn("place", place).where(F.col("place") <= SAMPLE_DOCS).select("id")
     word = F.explode(F.split(F.lower("text"), r"[\x20\x09-\x0D]+")).alias("word")
     return (known.join(F.broadcast(chosen.distinct()), "id", "left_semi").select("language", word)
             .where(F.col("word") != "").groupBy("word", "language").agg(F.count("*").alias("n")))

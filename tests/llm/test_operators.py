@@ -170,6 +170,16 @@ def test_learnt_scores(spark):
     assert 0 <= asked.select(toxicity.toxicity(spark, none, "text")["score"]).first()[0] <= 1
 
 
+def test_languages_are_learnt_from_whole_words_and_long_texts(spark):
+    # Made-up words: two languages differ only after the first 30 letters, the third has one long text only.
+    rows = [(i, "a" * 30 + ("bcbcbcbc" if i % 2 else "xyxyxyxy"), "one" if i % 2 else "two") for i in range(40)]
+    docs = spark.createDataFrame([*rows, (40, "moru kemu " * 3000, "long"), (41, None, "none")], "doc_id long, text string, lang string")
+    model = language_id.learn(docs, [bytes([b]) for b in range(256)])
+    asked = spark.createDataFrame([(1, "a" * 30 + "bcbc"), (2, "a" * 30 + "xyxy"), (3, "kemu")], "doc_id long, text string")
+    found = by_id(asked.select("doc_id", language_id.identify(spark, model, "text")["language"].alias("l")))
+    assert [found[i].l for i in (1, 2, 3)] == ["one", "two", "long"]
+
+
 def test_copy_of_a_toxic_example_is_found_by_its_rare_words(spark):
     # Made-up words; each pair of examples has its own, so none is frequent in one label.
     def text(i):
