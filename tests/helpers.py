@@ -59,3 +59,9 @@ def shop_tables(spark, stores=None, products=None, orders=None, items=None):
         "items": spark.createDataFrame(
             items if items is not None else [("I1", "O1", "P1", 1, 10.0)], ITEMS_SCHEMA),
     }
+
+
+def left_joins(df):
+    """The outer joins of a DataFrame's plan, one line each, without those of cached tables."""
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    return [line for line in plan.splitlines() if "Join LeftOuter" in line]

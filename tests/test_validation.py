@@ -12,7 +12,7 @@ from qualitylake.functions import rules as R
 from qualitylake.operators.coerce import coerce_types
 from qualitylake.plans.silver import SINGLE_PASS, TRANSITIVE, build_silver, first_pass
 
-from .helpers import AS_OF, D, T, shop_contracts, shop_tables
+from .helpers import AS_OF, D, T, left_joins, shop_contracts, shop_tables
 
 
 def violations_by_record(v):
@@ -197,3 +197,11 @@ def test_silver_has_no_violations_left(spark):
     assert not math.isnan(raw_total)
     result.release()
     again.release()
+
+
+def test_rows_stay_in_place_while_their_keys_are_checked(spark):
+    tables = shop_tables(spark, orders=[("O1", "S9", "paid", D, T)])
+    items = build_silver(tables, shop_contracts(), run_id="r", as_of=AS_OF).entities["items"]
+    joins = left_joins(items.tagged)
+    assert len(joins) == 3 and all("rightHint=(strategy=broadcast)" in j for j in joins)
+    assert [v.rule_id for v in items.violations().collect()] == ["items_order_id_silver_fk"]
