@@ -21,7 +21,7 @@ from qualitylake.retail import jobs
 from qualitylake.sources.lake import Lake
 
 from .conftest import data_dir
-from .helpers import AS_OF, D, T, col, shop_contracts, shop_tables
+from .helpers import AS_OF, D, T, col, left_joins, shop_contracts, shop_tables
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
@@ -133,3 +133,15 @@ def test_current_table_is_the_same_in_any_order_of_runs(spark):
     lake = Lake(spark, tempfile.mkdtemp(prefix="current-"))
     assert lake.read_current("orders") is None
     assert sorted((r.order_id, r.run_id) for r in fold_runs(lake, together, "orders", "order_id").collect()) == expected
+
+
+def test_repair_compares_only_rows_with_repeated_or_missing_keys(spark):
+    stores = [("S1", "north"), ("S1", "North"), ("S1", "south"), (None, "north"), (None, "north"), ("S2", "north")]
+    orders = [("O1", "s1 ", "paid", D, T), ("O2", "S2", "paid", D, T)]
+    tables = shop_tables(spark, stores=stores, orders=orders)
+    mended = repair_batch(tables, shop_contracts())
+    got = sorted(((r.store_id or "", r.region) for r in mended["stores"].rows.collect()))
+    assert got == [("", "north"), ("S1", "north"), ("S1", "south"), ("S2", "north")]
+    assert sorted((r.order_id, r.store_id) for r in mended["orders"].rows.collect()) == [("O1", "S1"), ("O2", "S2")]
+    joins = left_joins(mended["orders"].rows)
+    assert joins and all("rightHint=(strategy=broadcast)" in j for j in joins)
