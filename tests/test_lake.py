@@ -76,3 +76,12 @@ def test_publish_and_read_only_sql(spark, lake):
             catalog.warehouse_sql(spark, statement)
     assert spark.table("testgold.daily").count() == 2
     assert os.path.isdir(lake.run_path("gold", "daily", "parquet", run_id="run-1"))
+
+
+def test_stored_tables_are_compact(spark):
+    lake = Lake(spark, tempfile.mkdtemp(prefix="compact-"))
+    rows = spark.createDataFrame([("a", 1)], "k string, n int")
+    parquet, csv = lake.write_parquet(rows, "t", run_id="1"), lake.write_csv(rows, "c", run_id="1", compression="gzip")
+    assert [f for f in os.listdir(parquet) if f.endswith(".zstd.parquet")]
+    assert [f for f in os.listdir(csv) if f.endswith(".csv.gz")]
+    assert [tuple(r) for r in lake.read_csv(rows.schema, "c", run_id="1").collect()] == [("a", 1)]
