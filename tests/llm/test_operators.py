@@ -8,6 +8,7 @@ import random
 
 import numpy as np
 import pytest
+import tiktoken
 from pyspark.sql import functions as F
 
 from qualitylake.llm import byte_bpe, embedding_dedup, fingerprints, language_id, mixing, toxicity
@@ -151,6 +152,15 @@ def test_encoding_round_trip(spark, docs):
     coded = byte_bpe.encode(docs, ranks)
     got = by_id(coded.select("doc_id", "ids", byte_bpe.decoded(spark, ranks, "ids").alias("back")))
     assert [bytes(got[i].back).decode() for i in range(10)] == [t or "" for t in TEXTS] and got[0].ids == []
+    whole = tiktoken.Encoding("whole", pat_str=byte_bpe.PATTERN, mergeable_ranks=ranks, special_tokens={})
+    assert [got[i].ids for i in range(10)] == [whole.encode_ordinary(t or "") for t in TEXTS]
+
+
+def test_words_travel_in_few_lists():
+    words = [f"w{i}".encode() for i in range(3 * byte_bpe.PARTS)]
+    part, lists = byte_bpe._dealt(words)
+    assert len(lists) <= byte_bpe.PARTS and len(part) == len(words)
+    assert b"".join(own["joined"] for own in lists) == b"".join(words[i] for i in sorted(range(len(words)), key=lambda i: part[i]))
 
 
 def test_learnt_scores(spark):
