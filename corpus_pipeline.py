@@ -24,9 +24,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without lines that an earlier one repeats, up to one word."""
-    cleaned = without_repeated_lines(docs)
-    return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    """Documents without lines that an earlier one repeats, up to one word.
+    Those of which nothing is left go; those that had no text stay."""
+    had_text = F.coalesce(F.length("text") > 0, F.lit(False))
+    cleaned = without_repeated_lines(docs.withColumn("__had_text", had_text)).where(~F.col("__had_text") | (F.length("text") > 0))
+    return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
