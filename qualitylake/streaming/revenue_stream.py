@@ -2,13 +2,11 @@
 
 A line counts when it passes its row rules, its order and product survived
 validation (read whole, as static tables), its order is a revenue order, and
-its line id occurs exactly once in the whole stream.  The last condition
-needs memory across micro-batches: a streaming aggregate keeps one row of
-numbers for each line id in Spark's state store (sharded by key, checkpointed,
-restored after a restart).  A micro-batch writes the new state of the lines it
-touched, under its batch id with overwrite, so a replayed batch replaces its own
-output.  Current revenue takes the last state of each line and leaves out lines
-that came more than once.
+its line id occurs exactly once in the whole stream.  A micro-batch writes its
+lines under its batch id with overwrite, so a replayed batch replaces its own
+output.  These files are the memory across micro-batches: current revenue counts
+each line's copies in all of them and leaves out lines that came more than once.
+No task holds the ids of earlier lines, however long the stream runs.
 """
 
 from __future__ import annotations
@@ -25,8 +23,9 @@ from ..functions import rules as R
 from ..functions.expressions import line_amount, null_safe, round_money
 from ..operators.coerce import coerce_types
 from ..operators.validate import row_predicate
+from ..sources.lake import PARQUET_OPTIONS
 
-LINE_SCHEMA = "line_id string, copies long, order_date date, amount decimal(38,6)"
+LINE_SCHEMA = "line_id string, order_date date, amount decimal(38,6)"
 
 
 def eligible_lines(
@@ -72,23 +71,21 @@ def start_revenue_stream(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the revenue stream over `eligible_lines` output."""
-    # with one copy, the greatest day and amount are that copy's own
-    state = lines.groupBy("line_id").agg(F.count(F.lit(1)).alias("copies"), F.max("order_date").alias("order_date"), F.max("amount").alias("amount"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output}/lines/batch_id={batch_id}")
+        batch.write.mode("overwrite").options(**PARQUET_OPTIONS).parquet(f"{output}/lines/batch_id={batch_id}")
 
-    writer = state.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    writer = lines.writeStream.outputMode("append").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
 def read_revenue(spark: SparkSession, output: str, scale: int = 2) -> DataFrame:
-    """Current daily revenue.  A line's states differ by their number of copies
-    only upwards, so the lines that ever had two drop out."""
+    """Current daily revenue of the lines that came once."""
     schema = T.StructType([*spark.createDataFrame([], LINE_SCHEMA).schema.fields, T.StructField("batch_id", T.LongType())])
-    states = spark.read.schema(schema).parquet(f"{output}/lines")
-    once = states.groupBy("line_id").agg(F.max("copies").alias("copies"), F.max("order_date").alias("order_date"),
-                                         F.max("amount").alias("amount")).where("copies = 1 and amount is not null")
+    lines = spark.read.schema(schema).parquet(f"{output}/lines")
+    # with one copy, the greatest day and amount are that copy's own
+    once = lines.groupBy("line_id").agg(F.count(F.lit(1)).alias("copies"), F.max("order_date").alias("order_date"),
+                                        F.max("amount").alias("amount")).where("copies = 1 and amount is not null")
     return once.groupBy("order_date").agg(round_money(F.sum("amount"), scale).alias("revenue")).orderBy("order_date")

@@ -3,6 +3,7 @@ made up for the tests."""
 
 from __future__ import annotations
 
+import os
 import tempfile
 from datetime import date
 
@@ -57,3 +58,17 @@ def test_revenue_stream_withdraws_ids_repeated_across_batches(spark):
         start_revenue_stream(lines, output=out, checkpoint=ck).awaitTermination()
     got = [(r.order_date, r.revenue) for r in read_revenue(spark, out).collect()]
     assert got == [(date(2026, 6, 1), 3.1)]  # 2 x 1.25, 0.1 and 4 x 0.125
+
+
+def test_revenue_stream_keeps_earlier_lines_in_files_only(spark):
+    base = tempfile.mkdtemp(prefix="stream-files-")
+    orders = spark.createDataFrame([("O1", date(2026, 6, 1), "paid")], "order_id string, order_date date, order_status string")
+    products = spark.createDataFrame([("P1",)], "product_id string")
+    schema = spark.createDataFrame([], ITEMS_SCHEMA).schema
+    for i in range(3):
+        _append(spark, [(f"I{i}", "O1", "P1", 1, 2.0), ("I0", "O1", "P1", 1, 2.0)], ITEMS_SCHEMA, f"{base}/source")
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{base}/source")
+    lines = eligible_lines(stream, shop_contracts()["items"], orders, products, as_of=AS_OF)
+    start_revenue_stream(lines, output=f"{base}/out", checkpoint=f"{base}/ck").awaitTermination()
+    assert [r.revenue for r in read_revenue(spark, f"{base}/out").collect()] == [4.0]
+    assert "state" not in os.listdir(f"{base}/ck")
