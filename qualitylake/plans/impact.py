@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.expressions import ROW_INDEX, SOURCE_FILE
+from ..operators import keys as K
 from ..operators.quality import union_all
 from ..operators.validate import FIRST_ERROR, VIOLATIONS, ValidatedEntity
 from .silver import SilverResult
@@ -15,6 +16,9 @@ from .silver import SilverResult
 ROW = [SOURCE_FILE, ROW_INDEX]
 CAUSE = ["entity", "rule_id"]
 
+#: So many bitmaps of 4 KB, for about 800 million rows, are sent whole to every executor.
+BROADCAST_BITMAPS = 25_000
+
 
 def _own_causes(v: ValidatedEntity, *columns: Column) -> DataFrame:
     """A row for each first-pass rule that a row of the entity broke."""
@@ -62,14 +66,30 @@ def defect_impact(result: SilverResult, keep: Callable[[DataFrame, str], DataFra
         F.coalesce(F.col("worth").cast("double"), F.lit(0.0)).alias("orphaned_value"))
 
 
+def _marked(rows: DataFrame) -> DataFrame:
+    """The places of `rows`, exactly, as one bitmap for each 32,768 positions of a file."""
+    return rows.groupBy("entity", "source_file", F.bitmap_bucket_number("row_index").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("row_index")).alias("marks"))
+
+
+def _unmarked(rows: DataFrame, marked: DataFrame) -> DataFrame:
+    """The rows whose place is not in `marked`."""
+    bit = F.bitmap_bit_position("row_index")
+    byte = F.conv(F.hex(F.substring("marks", (F.floor(bit / 8) + 1).cast("int"), 1)), 16, 10).cast("int")
+    listed = F.floor(byte / F.pow(F.lit(2), bit % 8)) % 2 == 1
+    return (rows.withColumn("bucket", F.bitmap_bucket_number("row_index")).join(marked, ["entity", "source_file", "bucket"], "left")
+            .where(F.col("marks").isNull() | ~listed).select(*rows.columns))
+
+
 def moved_rows(before: SilverResult, after: SilverResult) -> DataFrame:
     """Rows of one batch that only one of two validations rejects: `change`
     (newly_valid or newly_invalid), their place, payload and the rules they broke
-    there.  Only rejected rows are compared."""
-    place = ["entity", "source_file", "row_index"]
+    there.  Only rejected rows are compared, and only bitmaps of their places are
+    exchanged, not the rows.  The bitmaps are kept until `before` is released."""
     old, new = before.rejected_rows(payload=True), after.rejected_rows(payload=True)
-    return (old.join(new.select(*place), place, "left_anti").withColumn("change", F.lit("newly_valid"))
-            .unionByName(new.join(old.select(*place), place, "left_anti").withColumn("change", F.lit("newly_invalid"))))
+    was, now = K.measured([_marked(old), _marked(new)], before.cached, BROADCAST_BITMAPS)
+    return (_unmarked(old, now).withColumn("change", F.lit("newly_valid"))
+            .unionByName(_unmarked(new, was).withColumn("change", F.lit("newly_invalid"))))
 
 
 def contract_change_impact(before: SilverResult, after: SilverResult, moved: DataFrame) -> DataFrame:

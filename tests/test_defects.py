@@ -19,6 +19,7 @@ from qualitylake.plans.repair import repair_batch
 from qualitylake.plans.silver import build_silver
 from qualitylake.retail import jobs
 from qualitylake.sources.lake import Lake
+from qualitylake.sources.tables import read_table
 
 from .conftest import data_dir
 from .helpers import AS_OF, D, T, col, left_joins, shop_contracts, shop_tables
@@ -108,6 +109,24 @@ def test_unchanged_contracts_move_no_row(spark):
     assert moved_rows(one, other).isEmpty()
 
 
+def test_moved_rows_are_found_without_exchanging_rejected_rows(spark):
+    # prices made up so that each contract rejects rows on both sides of a bitmap's border
+    price = F.when(F.col("id") % 7 == 0, 6000.0).when(F.col("id") % 5 == 0, 800.0).when(F.col("id") % 3 == 0, 0.05).otherwise(10.0)
+    folder = tempfile.mkdtemp(prefix="moved-")
+    spark.range(0, 70000, 1, 2).select(F.format_string("P%d", "id").alias("product_id"), price.alias("base_price")).write.parquet(f"{folder}/products.parquet")
+    tables = {"products": read_table(spark, folder, "products", with_position=True, with_file=True)}
+    one, other = (build_silver(tables, contracts_from_rows([col("products", "product_id", 1, "string", pk=True), col("products", "base_price", 2, "float", lo=lo, hi=hi)],
+                                                           ["products"]), run_id="r", as_of=AS_OF) for lo, hi in ((0.1, 5000.0), (0.01, 700.0)))
+    moved = moved_rows(one, other)
+    got = {(r.change, int(r.record_id[1:])) for r in moved.select("change", "record_id").collect()}
+    ids = [i for i in range(70000) if i % 7]
+    assert got == {("newly_invalid", i) for i in ids if i % 5 == 0} | {("newly_valid", i) for i in ids if i % 5 and i % 3 == 0}
+    assert moved.count() == len(got)
+    plan = moved._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join Left" in line]
+    assert joins and all("rightHint=(strategy=broadcast)" in j for j in joins)
+
+
 def test_every_orphan_has_a_cause(spark):
     folder = data_dir("odd")
     orphans = jobs.orphan_cascade(spark, folder).select("entity", "record_id").distinct().count()
