@@ -45,6 +45,25 @@ def test_any_ids_decode_as_in_the_tokenizer_library(spark):
     assert all(r.text == (library.decode(r.ids, skip_special_tokens=False) if r.ids is not None else None) for r in got)
 
 
+def test_words_of_two_bytes_merge_by_the_table_of_pairs():
+    merges = merge_rounds.read_merges(TOKENIZER)
+    words = [bytes([a, b]) for a in range(256) for b in range(256)] + [b"a", b"aaaaa"]
+    ids, ends = merge_rounds.merged(merges, words)
+    assert b"".join(merges.tokens[i] for i in ids) == b"".join(words)
+    known = merges.of_bytes < merge_rounds.NO_RANK
+    assert known.any() and ((ends[1:] - ends[:-1])[:65536] == 2 - known).all()
+
+
+def test_texts_are_encoded_once_for_ids_and_text(spark):
+    merges = merge_rounds.read_merges(TOKENIZER)
+    docs = spark.createDataFrame(list(enumerate(TEXTS)), "id int, text string")
+    made = docs.select("id", merge_rounds.encoded_and_back(spark, merges, "text").alias("made")).select("id", "made.ids", "made.text")
+    assert made._jdf.queryExecution().executedPlan().toString().count("encode(") == 1
+    apart = docs.select("id", merge_rounds.encoded(spark, merges, "text").alias("ids")).select(
+        "id", merge_rounds.little_endian("ids"), merge_rounds.decoded(spark, merges, "ids"))
+    assert sorted(map(tuple, made.collect())) == sorted(map(tuple, apart.collect()))
+
+
 def divergences(rows, least, top):
     """Brute force over (text, lang, source)."""
     small = {c: c + 32 for c in range(65, 91)}
